@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written in plain ASCII: optional sign, digits 0-9, no blanks.
-ASCII_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# ``\z`` anchors at the very end; ``$`` would also match before a final newline.
+ASCII_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -30,7 +31,7 @@ def fields_of(line: Column | str, separator: str = ",") -> Column:
     empty line gives one empty field.
     """
     sep = "\\" + separator if separator in ".|+*?^$()[]{}\\" else separator
-    return F.split(F.regexp_replace(_col(line), sep + "+$", ""), sep, -1)
+    return F.split(F.regexp_replace(_col(line), sep + "+\\z", ""), sep, -1)
 
 
 def field(fields: Column, position: int) -> Column:
