@@ -1,8 +1,8 @@
 """Command line: run the reports and loads with spark-submit.
 
-    spark-submit -m konbini all-reports --input POS_PATH --output ROOT [--format parquet|text]
-    spark-submit -m konbini report NAME --input POS_PATH --output DIR [--format parquet|text]
-    spark-submit -m konbini ingest --drops DROPS_PATH --curated DIR --quarantine DIR --staging DIR
+    spark-submit --py-files konbini.zip konbini/cli.py all-reports --input POS_PATH --output ROOT [--format parquet|text]
+    spark-submit --py-files konbini.zip konbini/cli.py report NAME --input POS_PATH --output DIR [--format parquet|text]
+    spark-submit --py-files konbini.zip konbini/cli.py ingest --drops DROPS_PATH --curated DIR --quarantine DIR --staging DIR
 
 (or ``python -m konbini ...`` with a local Spark). The cluster settings,
 including ``spark.checkpoint.dir``, come from spark-submit.
