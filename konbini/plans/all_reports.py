@@ -5,7 +5,8 @@ Layout under the output root::
     <root>/<report>/          the text report (key TAB value lines)
     <root>/_tables/<report>/  the typed result the text was written from
 
-Each report is written with Spark's overwrite mode and job commit: a report
+The twelve single-category reports read a focus table of their categories
+lines, written once. Each report is written with Spark's overwrite mode and job commit: a report
 stopped part way leaves no data files visible in its folder, and any rerun
 replaces the folder, so every folder ends with exactly one copy of its
 lines. Second-stage reports read the typed table of the report they depend
@@ -17,10 +18,11 @@ attempted, naming every failure.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from konbini.plans.reports import REPORTS, Report
+from konbini.plans.reports import REPORTS, Report, focus_lines
 from konbini.schema import POS_SCHEMA
 from konbini.sources import read_pos_lines, read_pos_text, save_table, work_root, write_report
 from konbini.sources.report_text import read_report_lines
@@ -36,21 +38,44 @@ def _write(report: Report, source: DataFrame, root: str) -> DataFrame:
     return kept
 
 
-def write_all_reports(spark: SparkSession, lines: DataFrame, output_root: str) -> DataFrame:
+def _message(exc: BaseException) -> str:
+    text = str(exc)
+    return text.splitlines()[0] if text else type(exc).__name__
+
+
+def write_all_reports(spark: SparkSession, lines: DataFrame, output_root: str, parallelism: int = 4) -> DataFrame:
     """Write every report computed from ``lines`` under ``output_root`` and
-    return (report, lines written) per report."""
+    return (report, lines written) per report.
+
+    The full table is scanned three times: once into the focus table that
+    the twelve single-category reports read, and once each for the receipt
+    totals and the alcohol baskets. Independent reports are submitted
+    concurrently (``parallelism`` Spark jobs at a time) so small reports do
+    not leave the cluster idle.
+    """
     root = output_root.rstrip("/")
+    focus = save_table(focus_lines(lines), f"{root}/_tables/_focus_lines")
     kept: dict[str, DataFrame] = {}
     failures: dict[str, str] = {}
-    for name, report in REPORTS.items():
-        if report.source != "lines" and report.source not in kept:
-            failures[name] = f"its input report {report.source} failed"
-            continue
-        source = lines if report.source == "lines" else kept[report.source]
+
+    def attempt(report: Report) -> None:
+        if report.source == "lines":
+            source = focus if report.focused else lines
+        elif report.source in kept:
+            source = kept[report.source]
+        else:
+            failures[report.name] = f"its input report {report.source} failed"
+            return
         try:
-            kept[name] = _write(report, source, root)
-        except Exception as exc:  # collected and raised below with every other failure
-            failures[name] = str(exc).splitlines()[0] if str(exc) else type(exc).__name__
+            kept[report.name] = _write(report, source, root)
+        except Exception as exc:
+            failures[report.name] = _message(exc)
+
+    first = [r for r in REPORTS.values() if r.source == "lines"]
+    second = [r for r in REPORTS.values() if r.source != "lines"]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(attempt, first))
+        list(pool.map(attempt, second))
     if failures:
         detail = "; ".join(f"{n}: {m}" for n, m in failures.items())
         raise ReportRunError(f"{len(failures)} report(s) failed: {detail}")

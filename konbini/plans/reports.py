@@ -27,6 +27,7 @@ from konbini.operators import (
     clean_measures,
     co_purchased,
     in_category,
+    keyword_match,
     location_code,
     matching_keywords,
     period_key,
@@ -138,6 +139,8 @@ class Report:
 
     ``source`` is ``"lines"`` or the name of the report it is computed from.
     ``sort_cols`` is the group key the text is ordered and sharded by.
+    ``focused`` reports read only lines of the categories in
+    :func:`focus_lines`, so they can run on that subset.
     """
 
     name: str
@@ -146,6 +149,7 @@ class Report:
     value_cols: tuple[str, ...]
     sort_cols: tuple[str, ...]
     source: str = "lines"
+    focused: bool = True
 
 
 REPORTS: dict[str, Report] = {
@@ -155,8 +159,10 @@ REPORTS: dict[str, Report] = {
         Report("rice_ball_units_by_item", rice_ball_units_by_item, ("item_name",), ("units",), ("item_name",)),
         Report("rice_ball_revenue_by_date", rice_ball_revenue_by_date, ("sale_date",), ("revenue",), ("sale_date",)),
         Report("new_item_units_by_item", new_item_units_by_item, ("item_name",), ("units",), ("item_name",)),
-        Report("receipt_totals", receipt_totals, ("buyer_sex",), ("receipt_total",), ("receipt_id",)),
-        Report("avg_payment_by_sex", avg_payment_by_sex, ("buyer_sex",), ("avg_payment",), ("buyer_sex",), "receipt_totals"),
+        Report("receipt_totals", receipt_totals, ("buyer_sex",), ("receipt_total",), ("receipt_id",), focused=False),
+        Report(
+            "avg_payment_by_sex", avg_payment_by_sex, ("buyer_sex",), ("avg_payment",), ("buyer_sex",), "receipt_totals", False
+        ),
         Report("condom_units_by_year", condom_units_by_year, ("sale_year",), ("units",), ("sale_year",)),
         Report("condom_units_by_month", condom_units_by_month, ("year_month",), ("units",), ("year_month",)),
         Report("condom_units_by_weekday", condom_units_by_weekday, ("weekday_flag",), ("units",), ("weekday_flag",)),
@@ -171,6 +177,7 @@ REPORTS: dict[str, Report] = {
             ("receipt_id",),
             ("item_name", "quantity", "category_name"),
             ("receipt_id",),
+            focused=False,
         ),
         Report(
             "items_bought_with_alcohol",
@@ -179,11 +186,20 @@ REPORTS: dict[str, Report] = {
             ("item_name", "category_name"),
             ("item_name", "category_name"),
             "alcohol_basket_lines",
+            False,
         ),
     ]
 }
 
 
+def focus_lines(lines: DataFrame) -> DataFrame:
+    """The lines any focused report reads: the rice-ball, new-item and condom
+    categories and every alcohol category. A small share of all lines, so
+    the focused reports can share one scan of the full table."""
+    named = F.col("category_name").isin(RICE_BALL, NEW_ITEM, CONDOM)
+    return lines.filter(named | F.coalesce(keyword_match("category_name", ALCOHOL_KEYWORDS), F.lit(False)))
+
+
 def publish(report: Report, result: DataFrame, folder: str) -> DataFrame:
     """Keep ``result`` as a table in ``folder/table`` and write its text
     report to ``folder/text``; return the kept table."""

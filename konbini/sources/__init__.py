@@ -6,6 +6,7 @@ from konbini.sources.report_text import (
     parse_receipt_totals,
     read_basket_report,
     read_receipt_totals_report,
+    read_report,
     read_report_lines,
     read_sharded_report,
     report_lines,
@@ -27,6 +28,7 @@ __all__ = [
     "read_pos_lines",
     "read_pos_text",
     "read_receipt_totals_report",
+    "read_report",
     "read_report_files",
     "read_report_lines",
     "read_sharded_report",

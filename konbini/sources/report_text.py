@@ -117,6 +117,30 @@ def parse_basket_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, .
     )
 
 
+def read_report(
+    spark: SparkSession, path: str, key_fields: list[tuple[str, str]], value_fields: list[tuple[str, str]]
+) -> DataFrame:
+    """Read any stored ``key<TAB>value`` report back as typed columns.
+
+    The key and the value are each split at commas into the named fields;
+    ``bigint`` fields are parsed as plain ASCII integers (NULL otherwise),
+    other fields stay verbatim text. Missing fields are NULL.
+    """
+    line = F.col("value")
+    tab = F.instr(line, "\t")
+    key = F.split(F.substring_index(line, "\t", 1), ",", -1)
+    value = F.split(F.when(tab > 0, F.substring(line, tab + 1, 1 << 30)), ",", -1)
+
+    def typed(parts, fields):
+        out = []
+        for i, (name, kind) in enumerate(fields):
+            raw = F.get(parts, i)
+            out.append((ascii_integer(raw) if kind == "bigint" else raw).alias(name))
+        return out
+
+    return spark.read.text(path).select(*typed(key, key_fields), *typed(value, value_fields))
+
+
 def read_receipt_totals_report(spark: SparkSession, path: str) -> DataFrame:
     """A stored ``buyer_sex<TAB>receipt_total`` report folder as typed columns."""
     return parse_receipt_totals(read_report_lines(spark, path))

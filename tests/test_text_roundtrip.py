@@ -9,6 +9,7 @@ from konbini.sources import (
     read_basket_report,
     read_pos_lines,
     read_receipt_totals_report,
+    read_report,
     read_sharded_report,
     write_report,
     write_sharded_report,
@@ -69,3 +70,12 @@ def test_sharded_report_layout(spark, data_dir, scratch):
     for shard_rows in by_shard.values():
         positions = sorted(p for p, _ in shard_rows)
         assert positions == list(range(1, len(positions) + 1))
+
+
+def test_generic_report_reader(spark, data_dir, scratch):
+    lines = read_pos_lines(spark, f"{data_dir}/sf0.01")
+    result = reports.items_bought_with_alcohol(reports.alcohol_basket_lines(lines))
+    folder = f"{scratch}/co_purchased"
+    write_report(result, folder, ["units"], ["item_name", "category_name"])
+    back = read_report(spark, folder, [("units", "bigint")], [("item_name", "string"), ("category_name", "string")])
+    assert {tuple(r) for r in back.select("item_name", "category_name", "units").collect()} == {tuple(r) for r in result.collect()}
