@@ -112,7 +112,7 @@ def run_receipt_totals_report_scan(spark: SparkSession, tables_dir: str) -> Data
 def run_basket_report_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored basket-line reports as typed columns."""
     stored = read_report_files(spark, tables_dir, "alcohol_baskets")
-    return parse_basket_lines(stored, keep=("file", "line_no")).drop("quantity_text")
+    return parse_basket_lines(stored, keep=("file", "line_no"))
 
 
 def avg_payment_from_totals(stored_totals: DataFrame) -> DataFrame:

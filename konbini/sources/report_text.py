@@ -113,7 +113,6 @@ def parse_basket_lines(df: DataFrame, line_col: str = "line", keep: tuple[str, .
         F.get(fields, 0).alias("item_name"),
         ascii_integer(F.get(fields, 1)).alias("quantity"),
         F.get(fields, 2).alias("category_name"),
-        F.get(fields, 1).alias("quantity_text"),
     )
 
 
@@ -148,4 +147,4 @@ def read_receipt_totals_report(spark: SparkSession, path: str) -> DataFrame:
 
 def read_basket_report(spark: SparkSession, path: str) -> DataFrame:
     """A stored basket-line report folder as typed columns."""
-    return parse_basket_lines(read_report_lines(spark, path)).drop("quantity_text")
+    return parse_basket_lines(read_report_lines(spark, path))
