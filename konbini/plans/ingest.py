@@ -65,6 +65,31 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+# Up to this many delivered file names are pushed into the scan of loaded
+# keys as an IN filter; above it the check is a semi-join.
+MAX_PUSHED_FILES = 10_000
+
+
+def loaded_keys_of(loaded: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The loaded ``(drop_file, line_no)`` keys of the files in ``deliveries``.
+
+    New deliveries name few files compared with everything loaded. When the
+    file names fit a bounded list they are pushed into the Parquet scan as
+    an IN filter; the loaded tables are written sorted by file, so row
+    groups of other files are skipped on their min/max statistics.
+    """
+    files = [r[0] for r in deliveries.select("drop_file").distinct().limit(MAX_PUSHED_FILES + 1).collect()]
+    if len(files) <= MAX_PUSHED_FILES:
+        return loaded.filter(F.col("drop_file").isin(files))
+    return loaded.join(deliveries.select("drop_file").distinct(), "drop_file", "left_semi")
+
+
+def write_clustered(df: DataFrame, path: str, mode: str) -> None:
+    """Write a loaded-lines table sorted by file and line within each task, so
+    Parquet statistics let later key checks skip unrelated row groups."""
+    df.sortWithinPartitions(*LINE_KEY).write.mode(mode).parquet(path)
+
+
 def ingest_drops(spark: SparkSession, drops: DataFrame, curated_path: str, quarantine_path: str, staging_path: str) -> dict[str, int]:
     """Load delivered lines not loaded before into ``curated_path`` and
     ``quarantine_path`` (both appended), and return the counts added.
@@ -76,11 +101,10 @@ def ingest_drops(spark: SparkSession, drops: DataFrame, curated_path: str, quara
     loaded = read_table(spark, curated_path, CURATED_SCHEMA).select(*LINE_KEY).unionByName(
         read_table(spark, quarantine_path, QUARANTINE_SCHEMA).select(*LINE_KEY)
     )
-    new = checked_deliveries(drops).join(loaded, LINE_KEY, "left_anti")
+    new = checked_deliveries(drops).join(loaded_keys_of(loaded, drops), LINE_KEY, "left_anti")
     staged = save_table(new.select("drop_file", "line_no", "received_at", "line", "_fields", "reason"), staging_path)
-    good, bad = accepted(staged), rejected(staged)
-    good.write.mode("append").parquet(curated_path)
-    bad.write.mode("append").parquet(quarantine_path)
+    write_clustered(accepted(staged), curated_path, "append")
+    write_clustered(rejected(staged), quarantine_path, "append")
     counts = staged.groupBy(F.col("reason").isNull().alias("ok")).count().collect()
     return {("accepted" if r["ok"] else "rejected"): r["count"] for r in counts}
 
@@ -153,9 +177,9 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, delivered_path:
     """Upsert accepted delivered lines into the delivered part of the
     curated table, keyed by ``(drop_file, line_no)``; lines already there
     are left alone, so a rerun (or a rerun after a stop) adds nothing."""
-    existing = read_table(spark, delivered_path, CURATED_SCHEMA).select(*LINE_KEY)
+    existing = loaded_keys_of(read_table(spark, delivered_path, CURATED_SCHEMA).select(*LINE_KEY), deliveries)
     new = accepted(checked_deliveries(deliveries)).join(existing, LINE_KEY, "left_anti")
-    new.write.mode("append").parquet(delivered_path)
+    write_clustered(new, delivered_path, "append")
 
 
 def curated_view(base: DataFrame, delivered: DataFrame) -> DataFrame:

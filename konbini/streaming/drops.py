@@ -7,7 +7,8 @@ a file source over a landing folder. Each micro-batch:
 1. keeps each delivered line once, with its earliest arrival in the batch;
 2. drops lines already loaded by an earlier batch (anti-join on
    ``(drop_file, line_no)`` with the curated and quarantine tables,
-   restricted to earlier batch partitions);
+   restricted to earlier batch partitions and, through a pushed-down
+   filter, to the files named in this batch);
 3. writes accepted lines to ``curated/batch_id=N`` and rejected lines to
    ``quarantine/batch_id=N``.
 
@@ -26,7 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from konbini.plans.ingest import CURATED_SCHEMA, LINE_KEY, QUARANTINE_SCHEMA, accepted, checked_deliveries, rejected
+from konbini.plans.ingest import (
+    CURATED_SCHEMA,
+    LINE_KEY,
+    QUARANTINE_SCHEMA,
+    accepted,
+    checked_deliveries,
+    loaded_keys_of,
+    rejected,
+    write_clustered,
+)
 from konbini.sources.workspace import path_exists
 
 BATCH_COLUMN = "batch_id"
@@ -51,8 +61,11 @@ def load_batch(batch: DataFrame, batch_id: int, curated_path: str, quarantine_pa
     """Validate one micro-batch of delivered lines and write it to the batch's
     own partitions of the curated and quarantine tables."""
     spark = batch.sparkSession
-    loaded = _keys_before(spark, curated_path, CURATED_BATCH_SCHEMA, batch_id).unionByName(
-        _keys_before(spark, quarantine_path, QUARANTINE_BATCH_SCHEMA, batch_id)
+    loaded = loaded_keys_of(
+        _keys_before(spark, curated_path, CURATED_BATCH_SCHEMA, batch_id).unionByName(
+            _keys_before(spark, quarantine_path, QUARANTINE_BATCH_SCHEMA, batch_id)
+        ),
+        batch,
     )
     curated_out = f"{curated_path}/{BATCH_COLUMN}={batch_id}"
     quarantine_out = f"{quarantine_path}/{BATCH_COLUMN}={batch_id}"
@@ -62,9 +75,9 @@ def load_batch(batch: DataFrame, batch_id: int, curated_path: str, quarantine_pa
     checked = checked_deliveries(batch).join(loaded, LINE_KEY, "left_anti").persist()
     try:
         if curated_out in todo:
-            accepted(checked).write.mode("overwrite").parquet(curated_out)
+            write_clustered(accepted(checked), curated_out, "overwrite")
         if quarantine_out in todo:
-            rejected(checked).write.mode("overwrite").parquet(quarantine_out)
+            write_clustered(rejected(checked), quarantine_out, "overwrite")
     finally:
         checked.unpersist()
 

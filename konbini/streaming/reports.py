@@ -9,7 +9,10 @@ rewrites the same rows). The current report is, per key, the row of the
 latest version.
 
 No watermark is set: late files count in full whatever their sale date,
-and the state holds one entry per report key.
+and the state holds one entry per report key. Per-receipt state grows with
+the data, so the RocksDB state store (on local disk, checkpointed to the
+shared folder) is used unless the session names another provider before
+the first start.
 """
 
 from __future__ import annotations
@@ -32,6 +35,18 @@ def write_version(updates: DataFrame, batch_id: int, table_path: str) -> None:
     updates.write.mode("overwrite").parquet(f"{table_path}/{VERSION_COLUMN}={batch_id}")
 
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless another store was chosen."""
+    current = spark.conf.get(STATE_STORE_PROVIDER, DEFAULT_PROVIDER)
+    if current == DEFAULT_PROVIDER:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
+
 def start_report(
     lines: DataFrame,
     compute: Callable[[DataFrame], DataFrame],
@@ -41,6 +56,7 @@ def start_report(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start keeping ``compute(lines)`` current in ``table_path``."""
+    use_rocksdb_state(lines.sparkSession)
     writer = (
         compute(lines)
         .writeStream.outputMode("update")
