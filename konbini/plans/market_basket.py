@@ -39,8 +39,13 @@ def item_pair_receipts(lines: DataFrame) -> DataFrame:
 
 
 def baskets(lines: DataFrame) -> DataFrame:
-    """One row per receipt with the array of its distinct product names."""
-    return receipt_items(lines).groupBy("receipt_id").agg(F.collect_list("item_name").alias("items"))
+    """One row per receipt with the array of its distinct product names.
+
+    ``collect_set`` de-duplicates map-side, so each partial set holds at
+    most the distinct products of the receipt (a catalogue-bounded list)
+    and a single shuffle by receipt builds the baskets.
+    """
+    return lines.groupBy("receipt_id").agg(F.collect_set("item_name").alias("items"))
 
 
 def fit_fp_growth(baskets_df: DataFrame, min_support: float, min_confidence: float = 0.0):
