@@ -18,6 +18,7 @@ import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from konbini.sources import read_pos_lines
 
@@ -25,7 +26,8 @@ from konbini.sources import read_pos_lines
 def sale_date(lines: DataFrame) -> Column:
     """The calendar date of a line from its text fields (padded or not);
     NULL when the fields do not form a date."""
-    return F.try_to_date(F.concat_ws("-", "sale_year", "sale_month", "sale_day"), "y-M-d")
+    parts = [F.col(c).try_cast("int") for c in ("sale_year", "sale_month", "sale_day")]
+    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
 def daily_units(lines: DataFrame) -> DataFrame:
@@ -45,9 +47,12 @@ def category_demand_forecast(
     ``as_of`` (default: the last sale date), learned from the days up to it."""
     daily = daily_units(lines)
     if as_of is None:
-        as_of = daily.agg(F.max("date")).first()[0]
-    last = F.lit(as_of)
-    daily = daily.filter(F.col("date") <= last)
+        # The daily table has one row per category and date, bounded by the
+        # catalogue and the date span, so a global window over it is small.
+        daily = daily.withColumn("_last", F.max("date").over(Window.partitionBy()))
+    else:
+        daily = daily.filter(F.col("date") <= F.lit(as_of)).withColumn("_last", F.lit(as_of))
+    last = F.col("_last")
     season_days = 7 * season_weeks
     age = F.datediff(last, F.col("date"))
     in_level = age < level_days
@@ -61,7 +66,7 @@ def category_demand_forecast(
         (F.sum(F.when(in_season & (weekday == d), F.col("units")).otherwise(0)) / season_weeks).alias(f"wd{d}")
         for d in range(1, 8)
     ]
-    model = daily.filter(in_season | in_level).groupBy("category_name").agg(*aggs)
+    model = daily.filter(in_season | in_level).groupBy("category_name", "_last").agg(*aggs)
     days = F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))
     horizon = model.select("*", F.explode(days).alias("forecast_date"))
     day_mean = F.element_at(F.array(*[F.col(f"wd{d}") for d in range(1, 8)]), F.dayofweek("forecast_date"))
