@@ -48,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     load.add_argument("--drops", required=True, help="Parquet table of delivered lines")
     load.add_argument("--curated", required=True)
     load.add_argument("--quarantine", required=True)
-    load.add_argument("--staging", required=True)
+    load.add_argument("--staging", required=True, help="folder under which each run keeps its validated lines")
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"konbini {args.command}").getOrCreate()

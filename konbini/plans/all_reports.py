@@ -17,14 +17,13 @@ attempted, naming every failure.
 
 from __future__ import annotations
 
-import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from konbini.plans.reports import REPORTS, Report, focus_lines
 from konbini.schema import POS_SCHEMA
-from konbini.sources import read_pos_lines, read_pos_text, save_table, work_root, write_report
+from konbini.sources import fresh_folder, read_pos_lines, read_pos_text, save_table, write_report
 from konbini.sources.report_text import read_report_lines
 
 
@@ -96,9 +95,6 @@ def run_all_reports(spark: SparkSession, input_path: str, output_root: str, inpu
 
 
 def run_all_reports_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All reports over the POS lines of ``tables_dir``, written under the
-    session's shared work folder (the same folders on every run over the
-    same tables)."""
-    lines = read_pos_lines(spark, tables_dir)
-    tag = hashlib.sha1(tables_dir.encode("utf-8")).hexdigest()[:12]
-    return write_all_reports(spark, lines, f"{work_root(spark)}/konbini/all_reports-{tag}")
+    """All reports over the POS lines of ``tables_dir``, written to a fresh
+    folder under the session's shared work location."""
+    return write_all_reports(spark, read_pos_lines(spark, tables_dir), fresh_folder(spark, "all_reports"))

@@ -14,6 +14,8 @@ output and the rerun loads exactly the missing lines.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -90,14 +92,15 @@ def write_clustered(df: DataFrame, path: str, mode: str) -> None:
     df.sortWithinPartitions(*LINE_KEY).write.mode(mode).parquet(path)
 
 
-def ingest_drops(spark: SparkSession, drops: DataFrame, curated_path: str, quarantine_path: str, staging_path: str) -> dict[str, int]:
+def ingest_drops(spark: SparkSession, drops: DataFrame, curated_path: str, quarantine_path: str, staging_root: str) -> dict[str, int]:
     """Load delivered lines not loaded before into ``curated_path`` and
     ``quarantine_path`` (both appended), and return the counts added.
 
-    The new lines are validated once and kept in ``staging_path``; both
-    appends read that table, so the delivered text is scanned and
-    de-duplicated a single time.
+    The new lines are validated once and kept in a new folder under
+    ``staging_root``; both appends read that table, so the delivered text is
+    scanned and de-duplicated a single time.
     """
+    staging_path = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     loaded = read_table(spark, curated_path, CURATED_SCHEMA).select(*LINE_KEY).unionByName(
         read_table(spark, quarantine_path, QUARANTINE_SCHEMA).select(*LINE_KEY)
     )
@@ -114,8 +117,8 @@ def _ingest_twice(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     the second run finds every line loaded and adds nothing."""
     folder = fresh_folder(spark, "drop_ingest")
     drops = read_pos_drops(spark, tables_dir)
-    for attempt in range(2):
-        ingest_drops(spark, drops, f"{folder}/curated", f"{folder}/quarantine", f"{folder}/staging-{attempt}")
+    for _ in range(2):
+        ingest_drops(spark, drops, f"{folder}/curated", f"{folder}/quarantine", f"{folder}/staging")
     return f"{folder}/curated", f"{folder}/quarantine"
 
 
