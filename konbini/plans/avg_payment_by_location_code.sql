@@ -1,4 +1,4 @@
--- avg_payment_by_location_code: reference result over the tables.
+-- avg_payment_by_location_code: the expected result, stated in SQL over the tables.
 WITH r AS (
   SELECT receipt_id, max(location) AS location, sum(line_total) AS total FROM pos_lines GROUP BY 1
 )

@@ -1,4 +1,4 @@
--- avg_payment_by_sex: reference result over the pos_lines table.
+-- avg_payment_by_sex: the expected result, stated in SQL over the tables.
 WITH receipts AS (
   SELECT receipt_id, max(buyer_sex) AS buyer_sex, sum(line_total) AS total
   FROM pos_lines GROUP BY 1

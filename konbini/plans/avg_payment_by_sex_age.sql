@@ -1,4 +1,4 @@
--- avg_payment_by_sex_age: reference result over the tables.
+-- avg_payment_by_sex_age: the expected result, stated in SQL over the tables.
 WITH r AS (
   SELECT receipt_id, max(buyer_sex) AS buyer_sex, max(buyer_age) AS buyer_age, sum(line_total) AS total FROM pos_lines GROUP BY 1
 )

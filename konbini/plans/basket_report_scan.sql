@@ -1,4 +1,4 @@
--- basket_report_scan: reference result over the tables.
+-- basket_report_scan: the expected result, stated in SQL over the tables.
 WITH b AS (
   SELECT file, line_no, split_part(line, chr(9), 1) AS receipt_id,
     CASE WHEN position(chr(9) IN line) > 0 THEN string_split(substr(line, position(chr(9) IN line) + 1), ',') END AS f

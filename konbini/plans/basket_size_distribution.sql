@@ -1,4 +1,4 @@
--- basket_size_distribution: reference result over the tables.
+-- basket_size_distribution: the expected result, stated in SQL over the tables.
 WITH r AS (
   SELECT receipt_id, count(*) AS lines, sum(quantity) AS units, sum(line_total) AS amount FROM pos_lines GROUP BY 1
 )

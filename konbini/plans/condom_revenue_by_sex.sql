@@ -1,4 +1,4 @@
--- condom_revenue_by_sex: reference result over the pos_lines table.
+-- condom_revenue_by_sex: the expected result, stated in SQL over the tables.
 SELECT buyer_sex, CAST(sum(quantity * unit_price) AS BIGINT) AS revenue
 FROM pos_lines
 WHERE category_name = 'コンドーム・スキン'

@@ -1,4 +1,4 @@
--- drop_redeliveries: reference result over the tables.
+-- drop_redeliveries: the expected result, stated in SQL over the tables.
 WITH d AS (
   SELECT drop_file, count(DISTINCT received_at) AS deliveries, min(received_at) AS first_received_at,
     max(received_at) AS last_received_at, count(DISTINCT line_no) AS lines

@@ -1,4 +1,4 @@
--- items_bought_with_category: reference result over the tables.
+-- items_bought_with_category: the expected result, stated in SQL over the tables.
 WITH anchor AS (
   SELECT DISTINCT receipt_id FROM pos_lines WHERE category_name = 'おにぎり・おむすび'
 )

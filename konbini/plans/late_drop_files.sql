@@ -1,4 +1,4 @@
--- late_drop_files: reference result over the tables.
+-- late_drop_files: the expected result, stated in SQL over the tables.
 WITH f AS (
   SELECT drop_file, CAST(regexp_extract(drop_file, 'drops/(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS sale_day, min(received_at) AS first_received_at
   FROM pos_drops GROUP BY 1

@@ -1,3 +1,3 @@
--- period_keys: reference result over the tables.
+-- period_keys: the expected result, stated in SQL over the tables.
 SELECT sale_year, sale_month, sale_day, sale_year || sale_month AS year_month, sale_year || sale_month || sale_day AS sale_date
 FROM pos_lines

@@ -1,4 +1,4 @@
--- pos_lines_quality_profile: reference result over the tables.
+-- pos_lines_quality_profile: the expected result, stated in SQL over the tables.
 SELECT 'location' AS column_name, count(*) AS rows, count(*) - count(location) AS nulls, CAST(count(*) FILTER (WHERE regexp_full_match(location, '[ \t\x{3000}]*')) AS BIGINT) AS blanks,
   CAST(count(*) FILTER (WHERE regexp_matches(location, '^[ \t\x{3000}]|[ \t\x{3000}]$')) AS BIGINT) AS edge_blank, count(DISTINCT location) AS distinct_values FROM pos_lines
 UNION ALL

@@ -1,4 +1,4 @@
--- receipt_totals: reference result over the pos_lines table.
+-- receipt_totals: the expected result, stated in SQL over the tables.
 SELECT receipt_id, max(buyer_sex) AS buyer_sex, CAST(sum(line_total) AS BIGINT) AS receipt_total
 FROM pos_lines
 GROUP BY 1

@@ -1,4 +1,4 @@
--- top_items_by_category: reference result over the tables.
+-- top_items_by_category: the expected result, stated in SQL over the tables.
 WITH per_item AS (
   SELECT category_name, item_name, CAST(sum(quantity) AS BIGINT) AS units FROM pos_lines GROUP BY 1, 2
 ), ranked AS (

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from konbini.plans import all_reports, reports
-from konbini.plans import reference_sql
+from konbini.plans import result_sql
 from tests.helpers import duckdb_rows
 
 
@@ -19,7 +19,7 @@ def test_all_reports_written_once_each(spark, data_dir, scratch):
     assert first == again
     assert set(first) == set(reports.REPORTS)
     for name, n in first.items():
-        assert n == len(duckdb_rows(tables, reference_sql(name))), name
+        assert n == len(duckdb_rows(tables, result_sql(name))), name
         written = sum(
             sum(1 for _ in open(os.path.join(root, name, f), encoding="utf-8"))
             for f in os.listdir(os.path.join(root, name))

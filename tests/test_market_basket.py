@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from konbini.plans import market_basket, reference_sql
+from konbini.plans import market_basket, result_sql
 from tests.helpers import assert_same_rows, duckdb_rows
 
 
@@ -45,7 +45,7 @@ def _utf8_sorted(items) -> list[str]:
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_item_pairs_match_sql(spark, data_dir, folder):
     tables = f"{data_dir}/{folder}"
-    assert_same_rows(market_basket.run_item_pair_receipts(spark, tables), tables, reference_sql("item_pair_receipts"))
+    assert_same_rows(market_basket.run_item_pair_receipts(spark, tables), tables, result_sql("item_pair_receipts"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01"])
