@@ -29,9 +29,11 @@ def item_pair_receipts(lines: DataFrame) -> DataFrame:
 
     A self-join of the distinct (receipt, product) rows on the receipt: the
     pairs a receipt yields are bounded by its distinct products, and the
-    counts are combined map-side before the shuffle by pair.
+    counts are combined map-side before the shuffle by pair. The distinct
+    rows are de-duplicated map-side, then hash-partitioned by receipt once;
+    both sides of the join read that one exchange.
     """
-    items = receipt_items(lines)
+    items = receipt_items(lines).repartition("receipt_id")
     a = items.select("receipt_id", F.col("item_name").alias("item_a"))
     b = items.select("receipt_id", F.col("item_name").alias("item_b"))
     pairs = a.join(b, "receipt_id").filter(F.col("item_a") < F.col("item_b"))
