@@ -68,22 +68,24 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 # Up to this many delivered file names are pushed into the scan of loaded
-# keys as an IN filter; above it the check is a semi-join.
-MAX_PUSHED_FILES = 10_000
+# keys as an IN filter. Longer lists cost more to plan than they save, and
+# the anti-join then reads all loaded keys.
+MAX_PUSHED_FILES = 256
 
 
 def loaded_keys_of(loaded: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The loaded ``(drop_file, line_no)`` keys of the files in ``deliveries``.
+    """The loaded ``(drop_file, line_no)`` keys that new ``deliveries`` can match.
 
-    New deliveries name few files compared with everything loaded. When the
-    file names fit a bounded list they are pushed into the Parquet scan as
-    an IN filter; the loaded tables are written sorted by file, so row
-    groups of other files are skipped on their min/max statistics.
+    A delivery (one micro-batch, one drop of files) usually names few files
+    compared with everything loaded. When the names fit a short list they
+    are pushed into the Parquet scan as an IN filter; the loaded tables are
+    written sorted by file, so row groups of other files are skipped on
+    their min/max statistics instead of being read.
     """
     files = [r[0] for r in deliveries.select("drop_file").distinct().limit(MAX_PUSHED_FILES + 1).collect()]
     if len(files) <= MAX_PUSHED_FILES:
         return loaded.filter(F.col("drop_file").isin(files))
-    return loaded.join(deliveries.select("drop_file").distinct(), "drop_file", "left_semi")
+    return loaded
 
 
 def write_clustered(df: DataFrame, path: str, mode: str) -> None:

@@ -40,11 +40,17 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
+CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
+
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless another store was chosen."""
+    """Keep streaming state in RocksDB unless another store was chosen, and
+    checkpoint only each batch's changes unless that was set either way."""
     current = spark.conf.get(STATE_STORE_PROVIDER, DEFAULT_PROVIDER)
     if current == DEFAULT_PROVIDER:
         spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+    if spark.conf.get(CHANGELOG_CHECKPOINTING, None) is None:
+        spark.conf.set(CHANGELOG_CHECKPOINTING, "true")
 
 
 def start_report(
