@@ -79,3 +79,23 @@ def test_generic_report_reader(spark, data_dir, scratch):
     write_report(result, folder, ["units"], ["item_name", "category_name"])
     back = read_report(spark, folder, [("units", "bigint")], [("item_name", "string"), ("category_name", "string")])
     assert {tuple(r) for r in back.select("item_name", "category_name", "units").collect()} == {tuple(r) for r in result.collect()}
+
+
+def test_sharded_report_query_holds_every_line_once(spark, data_dir):
+    from konbini.plans import result_sql
+    from tests.helpers import duckdb_rows
+
+    for folder in ("sf0.01", "odd"):
+        tables = f"{data_dir}/{folder}"
+        rows = text_inputs.run_report_sharded_sorted(spark, tables).collect()
+        want = sorted(r[0] for r in duckdb_rows(tables, result_sql("report_sink_text")))
+        assert sorted(r.line for r in rows) == want
+        by_shard: dict[int, list] = {}
+        for r in rows:
+            by_shard.setdefault(r.shard, []).append(r)
+        for shard, shard_rows in by_shard.items():
+            assert 0 <= shard < 8
+            ordered = sorted(shard_rows, key=lambda r: r.position)
+            assert [r.position for r in ordered] == list(range(1, len(ordered) + 1))
+            keys = [r.line.split("\t", 1)[0].encode("utf-8") for r in ordered]
+            assert keys == sorted(keys)
