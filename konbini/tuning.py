@@ -1,0 +1,51 @@
+"""Session settings sized from the input, for runs launched by the CLI.
+
+Adaptive execution coalesces small shuffle partitions and splits skewed
+ones, so the initial shuffle partition count only needs to be large enough
+that no partition outgrows an executor's memory: about one per
+``bytes_per_partition`` of input. Settings given explicitly to the session
+(spark-submit ``--conf``) are never changed.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import SparkSession
+
+from konbini.sources.workspace import hadoop_fs
+
+DEFAULT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+MIN_SHUFFLE_PARTITIONS = 200
+
+
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Total size in bytes of the files under ``paths``."""
+    total = 0
+    for path in paths:
+        fs, jpath = hadoop_fs(spark, path)
+        if fs.exists(jpath):
+            total += int(fs.getContentSummary(jpath).getLength())
+    return total
+
+
+def shuffle_partitions_for(total_bytes: int, bytes_per_partition: int = DEFAULT_BYTES_PER_PARTITION) -> int:
+    """Initial shuffle partitions for ``total_bytes`` of input."""
+    return max(MIN_SHUFFLE_PARTITIONS, math.ceil(total_bytes / bytes_per_partition))
+
+
+def configure_for_input(spark: SparkSession, paths: list[str], bytes_per_partition: int = DEFAULT_BYTES_PER_PARTITION) -> dict[str, str]:
+    """Apply input-sized settings the user did not set; return what was set."""
+    given = spark.sparkContext.getConf()
+    wanted = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes(spark, paths), bytes_per_partition)),
+    }
+    applied = {}
+    for key, value in wanted.items():
+        if not given.contains(key):
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
