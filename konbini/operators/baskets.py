@@ -7,9 +7,11 @@ has, which an inner join would not.
 
 No broadcast hint is given: the anchor receipt set grows with the data.
 Adaptive execution turns the join into a broadcast when the runtime size is
-small, and splits a skewed receipt partition when one is hot. Making the
-right side distinct costs no extra shuffle, because the aggregate and the
-join share the hash partitioning on the receipt key.
+small. When one receipt is hot, it splits that receipt's partition of the
+lines (the left side) across several tasks; that needs both join inputs to
+come straight from shuffles, so the anchor receipt numbers are not made
+distinct first. A sort-merge semi-join keeps only the first matching anchor
+row per receipt, so repeated anchor lines cost no memory.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from konbini.schema import ALCOHOL_KEYWORDS
 
 def lines_of_receipts_with(lines: DataFrame, anchor: Column, receipt_key: str = "receipt_id") -> DataFrame:
     """Every line of every receipt having at least one line where ``anchor`` holds."""
-    anchor_receipts = lines.filter(anchor).select(receipt_key).distinct()
+    anchor_receipts = lines.filter(anchor).select(receipt_key)
     return lines.join(anchor_receipts, receipt_key, "left_semi")
 
 

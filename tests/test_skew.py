@@ -34,12 +34,13 @@ def skewed(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
-    rows = _rows()
+    rows = _rows(30000)
     yield spark.createDataFrame(rows, POS_SCHEMA), rows
     for k, v in before.items():
         if v is None:
@@ -75,3 +76,12 @@ def test_pairs_and_consistency_under_skew(skewed):
         _duck(rows, result_sql("receipt_consistency_check"))
     )
     assert normalised(analytics.items_bought_with_category(lines).collect()) == normalised(_duck(rows, result_sql("items_bought_with_category")))
+
+
+def test_hot_receipt_partition_is_split(skewed):
+    lines, _ = skewed
+    df = reports.alcohol_basket_lines(lines)
+    df.write.format("noop").mode("overwrite").save()
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in plan
