@@ -119,6 +119,22 @@ def store_daily_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def store_hour_traffic(lines: DataFrame) -> DataFrame:
+    """Per store location, weekday flag and hour of day: receipts, lines,
+    units and stored amount, for staffing. A receipt counts in every
+    (location, weekday, hour) its lines carry."""
+    keys = ["location", "weekday_flag", "sale_hour"]
+    per_receipt = lines.groupBy(*keys, "receipt_id").agg(
+        F.count(F.lit(1)).alias("lines"), _sum("quantity").alias("units"), _sum("line_total").alias("amount")
+    )
+    return per_receipt.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        _sum("lines").alias("lines"),
+        _sum("units").alias("units"),
+        _sum("amount").alias("amount"),
+    )
+
+
 def alcohol_receipt_share_by_hour(lines: DataFrame, keywords=ALCOHOL_KEYWORDS) -> DataFrame:
     """Per hour of day: receipts, receipts holding alcohol, and their share."""
     is_alcohol = F.coalesce(keyword_match("category_name", keywords), F.lit(False)).cast("int")
@@ -290,6 +306,7 @@ run_money_measure_gap_by_category = _runner(money_measure_gap_by_category)
 run_avg_payment_by_location_code = _runner(avg_payment_by_location_code)
 run_avg_payment_by_sex_age = _runner(avg_payment_by_sex_age)
 run_store_daily_sales = _runner(store_daily_sales)
+run_store_hour_traffic = _runner(store_hour_traffic)
 run_alcohol_receipt_share_by_hour = _runner(alcohol_receipt_share_by_hour)
 run_basket_size_distribution = _runner(basket_size_distribution)
 run_duplicate_lines_by_location = _runner(duplicate_lines_by_location)
