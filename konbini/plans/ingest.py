@@ -50,10 +50,6 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNotNull()).select("drop_file", "line_no", "line", "reason")
 
 
-CURATED_COLUMNS = ["drop_file", "line_no", "received_at", *POS_COLUMN_NAMES]
-QUARANTINE_COLUMNS = ["drop_file", "line_no", "line", "reason"]
-
-
 CURATED_SCHEMA = StructType([DROPS_SCHEMA["drop_file"], DROPS_SCHEMA["line_no"], DROPS_SCHEMA["received_at"], *POS_SCHEMA.fields])
 QUARANTINE_SCHEMA = StructType(
     [DROPS_SCHEMA["drop_file"], DROPS_SCHEMA["line_no"], DROPS_SCHEMA["line"], StructField("reason", StringType(), True)]
