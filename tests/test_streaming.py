@@ -79,3 +79,20 @@ def test_stream_reports_match_batch_reports(spark, scratch):
     want = reports.receipt_totals(lines)
     assert {tuple(r) for r in totals.collect()} == {tuple(r) for r in want.collect()}
     assert totals.filter(F.col("receipt_id") == "R1").first().receipt_total == 3 * 200
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    from konbini.streaming import load_batch
+
+    curated, quarantine = f"{scratch}/curated", f"{scratch}/quarantine"
+    first = spark.createDataFrame(WAVES[0], DROPS_SCHEMA)
+    second = spark.createDataFrame(WAVES[1], DROPS_SCHEMA)
+    load_batch(first, 0, curated, quarantine)
+    before = sorted(tuple(r) for r in read_curated(spark, curated).collect())
+    load_batch(first, 0, curated, quarantine)  # replay of batch 0 after a crash
+    assert sorted(tuple(r) for r in read_curated(spark, curated).collect()) == before
+    load_batch(second, 1, curated, quarantine)
+    load_batch(second, 1, curated, quarantine)  # replay of batch 1
+    rows = read_curated(spark, curated).collect()
+    assert len(rows) == len({(r.drop_file, r.line_no) for r in rows}) == 3
+    assert len(read_quarantine(spark, quarantine).collect()) == 2
