@@ -3,6 +3,7 @@
 from konbini.operators.aggregate import average_payment, receipts, sum_by
 from konbini.operators.baskets import basket_lines, co_purchased, lines_of_receipts_with
 from konbini.operators.lines import (
+    calendar_date,
     clean_measures,
     excluding_keywords,
     in_category,
@@ -18,6 +19,7 @@ from konbini.operators.lines import (
 __all__ = [
     "average_payment",
     "basket_lines",
+    "calendar_date",
     "clean_measures",
     "co_purchased",
     "excluding_keywords",

@@ -67,6 +67,13 @@ def period_key(grain: str) -> Column:
     return F.concat(*[F.col(c) for c in _GRAINS[grain]])
 
 
+def calendar_date() -> Column:
+    """The calendar date of a line from its text date fields, padded or not;
+    NULL when they do not form a date (no error under ANSI mode)."""
+    parts = [F.col(c).try_cast("int") for c in ("sale_year", "sale_month", "sale_day")]
+    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+
 def with_period(lines: DataFrame, grain: str, alias: str) -> DataFrame:
     """Add the ``grain`` period key as column ``alias``."""
     return lines.withColumn(alias, period_key(grain))

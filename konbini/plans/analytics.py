@@ -17,13 +17,15 @@ from pyspark.sql.window import Window
 
 from konbini.operators import (
     average_payment,
+    calendar_date,
+    in_category,
     keyword_match,
     lines_of_receipts_with,
     location_code,
     period_key,
     receipts,
 )
-from konbini.schema import ALCOHOL_KEYWORDS, POS_COLUMNS, RICE_BALL
+from konbini.schema import ALCOHOL_KEYWORDS, NEW_ITEM, POS_COLUMNS, RICE_BALL
 from konbini.sources import read_pos_lines
 
 def _revenue() -> F.Column:
@@ -287,6 +289,48 @@ def approx_top_items(lines: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def store_category_mix(lines: DataFrame) -> DataFrame:
+    """Each store location's share of its lines per category against the
+    chain-wide share: index = store share / chain share (1.0 is typical).
+
+    The per-(location, category) counts are one grouped aggregate; the store
+    and chain totals are windows over those counts, a table bounded by
+    stores x categories, not by the number of lines.
+    """
+    counts = lines.groupBy("location", "category_name").agg(
+        F.count(F.lit(1)).alias("lines"), _sum("line_total").alias("amount")
+    )
+    store_lines = F.sum("lines").over(Window.partitionBy("location"))
+    category_lines = F.sum("lines").over(Window.partitionBy("category_name"))
+    all_lines = F.sum("lines").over(Window.partitionBy())
+    mixed = counts.select(
+        "location",
+        "category_name",
+        "lines",
+        "amount",
+        (F.col("lines") / store_lines).alias("store_share"),
+        (category_lines / all_lines).alias("chain_share"),
+    )
+    return mixed.withColumn("mix_index", F.col("store_share") / F.col("chain_share"))
+
+
+def new_item_first_weeks(lines: DataFrame, category: str = NEW_ITEM, days: int = 28) -> DataFrame:
+    """For each product in the new-item category: its first sale date and
+    the units, receipts and selling days in its first ``days`` days.
+
+    Dates are calendar dates built from the text fields (padded or not);
+    lines whose fields do not form a date are left out.
+    """
+    dated = in_category(lines, category).withColumn("date", calendar_date()).filter(F.col("date").isNotNull())
+    first = dated.groupBy("item_name").agg(F.min("date").alias("first_sale_date"))
+    early = dated.join(first, "item_name").filter(F.datediff("date", "first_sale_date") < days)
+    per_receipt = early.groupBy("item_name", "first_sale_date", "receipt_id").agg(_sum("quantity").alias("units"))
+    return per_receipt.groupBy("item_name", "first_sale_date").agg(
+        _sum("units").alias("units"),
+        F.count(F.lit(1)).alias("receipts"),
+    )
+
+
 def _runner(fn):
     def run(spark: SparkSession, tables_dir: str) -> DataFrame:
         return fn(read_pos_lines(spark, tables_dir))
@@ -307,6 +351,8 @@ run_avg_payment_by_location_code = _runner(avg_payment_by_location_code)
 run_avg_payment_by_sex_age = _runner(avg_payment_by_sex_age)
 run_store_daily_sales = _runner(store_daily_sales)
 run_store_hour_traffic = _runner(store_hour_traffic)
+run_store_category_mix = _runner(store_category_mix)
+run_new_item_first_weeks = _runner(new_item_first_weeks)
 run_alcohol_receipt_share_by_hour = _runner(alcohol_receipt_share_by_hour)
 run_basket_size_distribution = _runner(basket_size_distribution)
 run_duplicate_lines_by_location = _runner(duplicate_lines_by_location)

@@ -16,23 +16,17 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from konbini.operators import calendar_date
 from konbini.sources import read_pos_lines
 
 
-def sale_date(lines: DataFrame) -> Column:
-    """The calendar date of a line from its text fields (padded or not);
-    NULL when the fields do not form a date."""
-    parts = [F.col(c).try_cast("int") for c in ("sale_year", "sale_month", "sale_day")]
-    return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date")
-
-
 def daily_units(lines: DataFrame) -> DataFrame:
     """Units per category and calendar date."""
-    dated = lines.withColumn("date", sale_date(lines))
+    dated = lines.withColumn("date", calendar_date())
     return dated.filter(F.col("date").isNotNull()).groupBy("category_name", "date").agg(F.sum("quantity").alias("units"))
 
 
