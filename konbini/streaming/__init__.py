@@ -2,10 +2,11 @@
 reports kept current as the files arrive."""
 
 from konbini.streaming.drops import curated_stream, load_batch, read_curated, read_quarantine, start_ingest
-from konbini.streaming.reports import STREAM_REPORTS, current_report, start_report, store_daily_amount
+from konbini.streaming.reports import STREAM_REPORTS, compact_report, current_report, start_report, store_daily_amount
 
 __all__ = [
     "STREAM_REPORTS",
+    "compact_report",
     "curated_stream",
     "current_report",
     "load_batch",

@@ -17,6 +17,7 @@ the first start.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from pyspark.sql.window import Window
 
 from konbini.operators import period_key, receipts
 from konbini.plans import reports
+from konbini.sources.workspace import hadoop_fs, path_exists
 
 VERSION_COLUMN = "batch_id"
 
@@ -73,15 +75,76 @@ def start_report(
     return writer.start()
 
 
+def _snapshots_path(table_path: str) -> str:
+    return f"{table_path.rstrip('/')}.snapshots"
+
+
+def _versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Version numbers written to the report table."""
+    fs, jpath = hadoop_fs(spark, table_path)
+    if not fs.exists(jpath):
+        return []
+    prefix = f"{VERSION_COLUMN}="
+    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
+    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
+
+
+def _newest_snapshot(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
+    """(version covered, folder) of the newest committed snapshot."""
+    root = _snapshots_path(table_path)
+    fs, jpath = hadoop_fs(spark, root)
+    if not fs.exists(jpath):
+        return None
+    best = None
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith("upto=")):
+            continue
+        folder = f"{root}/{name}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            continue
+        upto = int(name[len("upto="):].split("-")[0])
+        if best is None or upto > best[0]:
+            best = (upto, folder)
+    return best
+
+
 def current_report(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
     """The report as of the latest version: per key, the row of the newest
-    version that changed it."""
+    version that changed it.
+
+    Reading starts from the newest committed snapshot (see
+    :func:`compact_report`) and adds only the versions written after it,
+    which partition pruning keeps from being read.
+    """
     versions = spark.read.parquet(table_path)
+    snapshot = _newest_snapshot(spark, table_path)
+    if snapshot is not None:
+        upto, folder = snapshot
+        base = spark.read.parquet(folder).withColumn(VERSION_COLUMN, F.lit(upto).cast(versions.schema[VERSION_COLUMN].dataType))
+        versions = base.unionByName(versions.filter(F.col(VERSION_COLUMN) > upto))
     latest = F.max(VERSION_COLUMN).over(Window.partitionBy(*[F.col(k) for k in keys]))
     newest = versions.withColumn("_latest", latest).filter(F.col(VERSION_COLUMN) == F.col("_latest"))
     return newest.drop("_latest", VERSION_COLUMN)
 
 
+def compact_report(spark: SparkSession, table_path: str, keys: Sequence[str]) -> int | None:
+    """Write the current report as a snapshot at its newest version, so later
+    reads skip every version up to it. Nothing is deleted or overwritten:
+    each attempt writes a folder of its own, and an attempt that did not
+    commit is ignored by readers. Returns the version the snapshot covers,
+    or None when there is nothing to compact."""
+    versions = _versions(spark, table_path)
+    if not versions:
+        return None
+    upto = versions[-1]
+    snapshot = _newest_snapshot(spark, table_path)
+    if snapshot is None or snapshot[0] < upto:
+        target = f"{_snapshots_path(table_path)}/upto={upto}-{uuid.uuid4().hex[:12]}"
+        current_report(spark, table_path, keys).write.mode("errorifexists").parquet(target)
+    return upto
+
+
 def rice_ball_units_by_item(lines: DataFrame) -> DataFrame:
     """Rice-ball units per product name."""
     return reports.rice_ball_units_by_item(lines)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 from pyspark.sql import functions as F
 
@@ -96,3 +97,22 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     rows = read_curated(spark, curated).collect()
     assert len(rows) == len({(r.drop_file, r.line_no) for r in rows}) == 3
     assert len(read_quarantine(spark, quarantine).collect()) == 2
+
+
+def test_compacted_report_reads_the_same(spark, scratch):
+    from konbini.streaming import compact_report
+
+    landing, curated, quarantine = (f"{scratch}/{n}" for n in ("landing", "curated", "quarantine"))
+    table = f"{scratch}/reports/rice_ball_units_by_item"
+    compute, keys = STREAM_REPORTS["rice_ball_units_by_item"]
+    for number, wave in enumerate(WAVES):
+        spark.createDataFrame(wave, DROPS_SCHEMA).write.parquet(f"{landing}/wave={number}")
+        stream = spark.readStream.schema(DROPS_SCHEMA).parquet(landing)
+        start_ingest(stream, curated, quarantine, f"{scratch}/ckpt-ingest").awaitTermination()
+        start_report(curated_stream(spark, curated), compute, table, f"{scratch}/ckpt-report").awaitTermination()
+        if number == 1:
+            assert compact_report(spark, table, keys) is not None
+            assert compact_report(spark, table, keys) is not None  # a second call writes nothing new
+    got = {tuple(r) for r in current_report(spark, table, list(keys)).collect()}
+    assert got == {("鮭おにぎり", 1), ("梅おにぎり", 7)}
+    assert len(os.listdir(f"{table}.snapshots")) == 1
