@@ -21,6 +21,7 @@ from konbini.sources import (
     parse_basket_lines,
     parse_pos_text,
     parse_receipt_totals,
+    read_basket_report,
     read_pos_drops,
     read_report_files,
     read_report_lines,
@@ -161,6 +162,30 @@ def run_report_sink_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report_lines(spark, folder)
 
 
+def run_report_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alcohol basket lines written as a text report and read back as
+    typed (receipt_id, item_name, quantity, category_name) columns."""
+    report = reports.REPORTS["alcohol_basket_lines"]
+    baskets = reports.alcohol_basket_lines(read_pos_lines(spark, tables_dir))
+    folder = fresh_folder(spark, "report_scan")
+    write_report(baskets, folder, list(report.key_cols), list(report.value_cols))
+    return read_basket_report(spark, folder)
+
+
+def run_report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items bought with alcohol written twice to one folder as
+    ``units<TAB>item_name,category_name`` text; the lines left in the folder."""
+    report = reports.REPORTS["items_bought_with_alcohol"]
+    lines = read_pos_lines(spark, tables_dir)
+    result = save_table(
+        reports.items_bought_with_alcohol(reports.alcohol_basket_lines(lines)), fresh_folder(spark, "items_bought_with_alcohol_table")
+    )
+    folder = fresh_folder(spark, "report_sink")
+    for _ in range(2):
+        write_report(result, folder, list(report.key_cols), list(report.value_cols))
+    return read_report_lines(spark, folder)
+
+
 def run_report_sharded_sorted(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
     """The rice-ball units-by-item report laid out in ``shards`` sorted files,
     returned as (shard, position, line)."""

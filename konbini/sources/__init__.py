@@ -1,6 +1,13 @@
 """Sources and sinks: the Parquet tables, POS text, and text reports."""
 
-from konbini.sources.pos_text import delivered_lines, parse_pos_text, read_pos_text, split_lines
+from konbini.sources.pos_text import (
+    delivered_lines,
+    parse_pos_text,
+    pos_text_lines,
+    read_pos_text,
+    split_lines,
+    write_pos_text,
+)
 from konbini.sources.report_text import (
     parse_basket_lines,
     parse_receipt_totals,
@@ -23,6 +30,7 @@ __all__ = [
     "parse_basket_lines",
     "parse_pos_text",
     "parse_receipt_totals",
+    "pos_text_lines",
     "read_basket_report",
     "read_pos_drops",
     "read_pos_lines",
@@ -37,6 +45,7 @@ __all__ = [
     "shard_report",
     "split_lines",
     "work_root",
+    "write_pos_text",
     "write_report",
     "write_sharded_report",
 ]

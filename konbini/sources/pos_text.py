@@ -78,6 +78,18 @@ def read_pos_text(spark: SparkSession, path: str, short_rows: str = "fail", min_
     return parse_pos_text(spark.read.text(path), "value", short_rows, min_fields)
 
 
+def pos_text_lines(lines: DataFrame) -> DataFrame:
+    """Typed POS lines in the delivery text form: the 20 columns joined by
+    commas with no quoting, NULL written as an empty field (column ``value``)."""
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in POS_COLUMN_NAMES]
+    return lines.select(F.concat_ws(",", *fields).alias("value"))
+
+
+def write_pos_text(lines: DataFrame, path: str) -> None:
+    """Write typed POS lines as headerless POS text files, replacing ``path``."""
+    pos_text_lines(lines).write.mode("overwrite").text(path)
+
+
 def delivered_lines(drops: DataFrame) -> DataFrame:
     """One row per delivered line ``(drop_file, line_no)``.
 
