@@ -42,9 +42,13 @@ def _message(exc: BaseException) -> str:
     return text.splitlines()[0] if text else type(exc).__name__
 
 
-def write_all_reports(spark: SparkSession, lines: DataFrame, output_root: str, parallelism: int = 4) -> DataFrame:
+def write_all_reports(
+    spark: SparkSession, lines: DataFrame, output_root: str, parallelism: int = 4, receipt_lines: DataFrame | None = None
+) -> DataFrame:
     """Write every report computed from ``lines`` under ``output_root`` and
-    return (report, lines written) per report.
+    return (report, lines written) per report. ``receipt_lines``, when
+    given, feeds the receipt totals instead (text input parsed with the 17
+    fields those totals need).
 
     The full table is scanned three times: once into the focus table that
     the twelve single-category reports read, and once each for the receipt
@@ -59,7 +63,12 @@ def write_all_reports(spark: SparkSession, lines: DataFrame, output_root: str, p
 
     def attempt(report: Report) -> None:
         if report.source == "lines":
-            source = focus if report.focused else lines
+            if report.focused:
+                source = focus
+            elif report.name == "receipt_totals" and receipt_lines is not None:
+                source = receipt_lines
+            else:
+                source = lines
         elif report.source in kept:
             source = kept[report.source]
         else:
@@ -89,6 +98,8 @@ def run_all_reports(spark: SparkSession, input_path: str, output_root: str, inpu
         lines = spark.read.schema(POS_SCHEMA).parquet(input_path)
     elif input_format == "text":
         lines = read_pos_text(spark, input_path)
+        receipt_lines = read_pos_text(spark, input_path, min_fields=17)
+        return write_all_reports(spark, lines, output_root, receipt_lines=receipt_lines)
     else:
         raise ValueError(f"input_format must be 'parquet' or 'text', not {input_format!r}")
     return write_all_reports(spark, lines, output_root)
