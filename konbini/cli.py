@@ -24,9 +24,13 @@ from konbini.sources import read_pos_text, save_table, write_report
 from konbini.tuning import configure_for_input
 
 
-def _lines(spark: SparkSession, path: str, fmt: str):
+# Receipt totals read only the first 17 fields, so text lines need no more.
+RECEIPT_REPORTS = ("receipt_totals", "avg_payment_by_sex")
+
+
+def _lines(spark: SparkSession, path: str, fmt: str, report: str):
     if fmt == "text":
-        return read_pos_text(spark, path)
+        return read_pos_text(spark, path, min_fields=17 if report in RECEIPT_REPORTS else 20)
     return spark.read.schema(POS_SCHEMA).parquet(path)
 
 
@@ -59,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({r.report: r.lines for r in counts}, ensure_ascii=False))
     elif args.command == "report":
         report = REPORTS[args.name]
-        source = _lines(spark, args.input, args.format)
+        source = _lines(spark, args.input, args.format, args.name)
         if report.source != "lines":
             first = REPORTS[report.source]
             source = save_table(first.compute(source), f"{args.output.rstrip('/')}/_tables/{first.name}")
