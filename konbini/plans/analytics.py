@@ -26,7 +26,7 @@ from konbini.operators import (
     receipts,
 )
 from konbini.schema import ALCOHOL_KEYWORDS, NEW_ITEM, POS_COLUMNS, RICE_BALL
-from konbini.sources import read_pos_lines
+from konbini.sources import fresh_folder, read_pos_lines, save_table
 
 def _revenue() -> F.Column:
     return F.col("quantity") * F.col("unit_price")
@@ -293,16 +293,18 @@ def store_category_mix(lines: DataFrame) -> DataFrame:
     """Each store location's share of its lines per category against the
     chain-wide share: index = store share / chain share (1.0 is typical).
 
-    The per-(location, category) counts are one grouped aggregate; the store
-    and chain totals are windows over those counts, a table bounded by
-    stores x categories, not by the number of lines.
+    The per-(location, category) counts are one grouped aggregate; store and
+    category totals are windows over those counts partitioned by store and
+    by category, and the chain total is a scalar subquery. The counts are
+    written once, so the subquery reads them instead of rescanning lines.
     """
     counts = lines.groupBy("location", "category_name").agg(
         F.count(F.lit(1)).alias("lines"), _sum("line_total").alias("amount")
     )
+    counts = save_table(counts, fresh_folder(lines.sparkSession, "store_category_counts"))
     store_lines = F.sum("lines").over(Window.partitionBy("location"))
     category_lines = F.sum("lines").over(Window.partitionBy("category_name"))
-    all_lines = F.sum("lines").over(Window.partitionBy())
+    all_lines = counts.agg(F.sum("lines")).scalar()
     mixed = counts.select(
         "location",
         "category_name",

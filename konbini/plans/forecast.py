@@ -18,10 +18,9 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from konbini.operators import calendar_date
-from konbini.sources import read_pos_lines
+from konbini.sources import fresh_folder, read_pos_lines, save_table
 
 
 def daily_units(lines: DataFrame) -> DataFrame:
@@ -39,11 +38,11 @@ def category_demand_forecast(
 ) -> DataFrame:
     """Forecast units per category for each of the ``horizon_days`` days after
     ``as_of`` (default: the last sale date), learned from the days up to it."""
-    daily = daily_units(lines)
+    # The daily table (categories x dates) is small; it is written once so the
+    # last sale date and the model both read it instead of rescanning lines.
+    daily = save_table(daily_units(lines), fresh_folder(lines.sparkSession, "daily_units"))
     if as_of is None:
-        # The daily table has one row per category and date, bounded by the
-        # catalogue and the date span, so a global window over it is small.
-        daily = daily.withColumn("_last", F.max("date").over(Window.partitionBy()))
+        daily = daily.withColumn("_last", daily.agg(F.max("date")).scalar())
     else:
         daily = daily.filter(F.col("date") <= F.lit(as_of)).withColumn("_last", F.lit(as_of))
     last = F.col("_last")
