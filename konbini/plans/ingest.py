@@ -10,13 +10,19 @@ Loading is restartable: every run anti-joins its candidate lines with the
 keys already in the curated and quarantine tables, and writes through
 Spark's job commit, so a run stopped part way leaves no visible partial
 output and the rerun loads exactly the missing lines.
+
+Both tables are partitioned by delivery day (the ``YYYY-MM-DD`` folder in
+the file path) and sorted by file within each partition, so checking a
+delivery against what is loaded lists only that delivery's days and reads
+only row groups of its files.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -56,11 +62,34 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
+DAY_COLUMN = "drop_day"
+UNKNOWN_DAY = "unknown"
+# The delivery day in a file path: its first YYYY-MM-DD segment.
+DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})"
+
+
+def drop_day() -> Column:
+    """The delivery day of a line, from its file path."""
+    day = F.regexp_extract("drop_file", DAY_PATTERN, 1)
+    return F.when(day != "", day).otherwise(F.lit(UNKNOWN_DAY))
+
+
+def _day_of(path: str) -> str:
+    found = re.search(DAY_PATTERN, path)
+    return found.group(1) if found else UNKNOWN_DAY
+
+
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A Parquet table folder, empty (with ``schema``) if it does not exist yet."""
+    """A loaded-lines table folder with ``schema`` (its partition column
+    dropped), empty if it does not exist yet."""
+    return read_partitioned(spark, path, schema).drop(DAY_COLUMN)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A loaded-lines table with its ``drop_day`` partition column."""
     if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+        return spark.read.schema(StructType([*schema.fields, StructField(DAY_COLUMN, StringType(), True)])).parquet(path)
+    return spark.createDataFrame([], StructType([*schema.fields, StructField(DAY_COLUMN, StringType(), True)]))
 
 
 # Up to this many delivered file names are pushed into the scan of loaded
@@ -76,12 +105,17 @@ def loaded_keys_of(loaded: DataFrame, deliveries: DataFrame) -> DataFrame:
     compared with everything loaded. When the names fit a short list they
     are pushed into the Parquet scan as an IN filter; the loaded tables are
     written sorted by file, so row groups of other files are skipped on
-    their min/max statistics instead of being read.
+    their min/max statistics instead of being read. A table partitioned by
+    delivery day is also pruned to the delivery's days.
     """
     files = [r[0] for r in deliveries.select("drop_file").distinct().limit(MAX_PUSHED_FILES + 1).collect()]
-    if len(files) <= MAX_PUSHED_FILES:
-        return loaded.filter(F.col("drop_file").isin(files))
-    return loaded
+    if len(files) > MAX_PUSHED_FILES:
+        return loaded.select(*LINE_KEY)
+    pruned = loaded.filter(F.col("drop_file").isin(files))
+    if DAY_COLUMN in loaded.columns:
+        days = sorted({_day_of(f) for f in files if f is not None})
+        pruned = pruned.filter(F.col(DAY_COLUMN).isin(days))
+    return pruned.select(*LINE_KEY)
 
 
 def write_clustered(df: DataFrame, path: str, mode: str) -> None:
@@ -90,6 +124,13 @@ def write_clustered(df: DataFrame, path: str, mode: str) -> None:
     df.sortWithinPartitions(*LINE_KEY).write.mode(mode).parquet(path)
 
 
+def write_by_day(df: DataFrame, path: str) -> None:
+    """Append loaded lines partitioned by delivery day, sorted by file and
+    line within each day."""
+    dated = df.withColumn(DAY_COLUMN, drop_day())
+    dated.sortWithinPartitions(DAY_COLUMN, *LINE_KEY).write.mode("append").partitionBy(DAY_COLUMN).parquet(path)
+
+
 def ingest_drops(spark: SparkSession, drops: DataFrame, curated_path: str, quarantine_path: str, staging_root: str) -> dict[str, int]:
     """Load delivered lines not loaded before into ``curated_path`` and
     ``quarantine_path`` (both appended), and return the counts added.
@@ -99,13 +140,13 @@ def ingest_drops(spark: SparkSession, drops: DataFrame, curated_path: str, quara
     scanned and de-duplicated a single time.
     """
     staging_path = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-    loaded = read_table(spark, curated_path, CURATED_SCHEMA).select(*LINE_KEY).unionByName(
-        read_table(spark, quarantine_path, QUARANTINE_SCHEMA).select(*LINE_KEY)
+    loaded = loaded_keys_of(read_partitioned(spark, curated_path, CURATED_SCHEMA), drops).unionByName(
+        loaded_keys_of(read_partitioned(spark, quarantine_path, QUARANTINE_SCHEMA), drops)
     )
-    new = checked_deliveries(drops).join(loaded_keys_of(loaded, drops), LINE_KEY, "left_anti")
+    new = checked_deliveries(drops).join(loaded, LINE_KEY, "left_anti")
     staged = save_table(new.select("drop_file", "line_no", "received_at", "line", "_fields", "reason"), staging_path)
-    write_clustered(accepted(staged), curated_path, "append")
-    write_clustered(rejected(staged), quarantine_path, "append")
+    write_by_day(accepted(staged), curated_path)
+    write_by_day(rejected(staged), quarantine_path)
     counts = staged.groupBy(F.col("reason").isNull().alias("ok")).count().collect()
     return {("accepted" if r["ok"] else "rejected"): r["count"] for r in counts}
 
@@ -123,7 +164,7 @@ def _ingest_twice(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
 def run_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated lines loaded from the delivered files."""
     curated, _ = _ingest_twice(spark, tables_dir)
-    return spark.read.schema(CURATED_SCHEMA).parquet(curated)
+    return read_table(spark, curated, CURATED_SCHEMA)
 
 
 def run_drop_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -178,9 +219,9 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, delivered_path:
     """Upsert accepted delivered lines into the delivered part of the
     curated table, keyed by ``(drop_file, line_no)``; lines already there
     are left alone, so a rerun (or a rerun after a stop) adds nothing."""
-    existing = loaded_keys_of(read_table(spark, delivered_path, CURATED_SCHEMA).select(*LINE_KEY), deliveries)
+    existing = loaded_keys_of(read_partitioned(spark, delivered_path, CURATED_SCHEMA), deliveries)
     new = accepted(checked_deliveries(deliveries)).join(existing, LINE_KEY, "left_anti")
-    write_clustered(new, delivered_path, "append")
+    write_by_day(new, delivered_path)
 
 
 def curated_view(base: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -197,5 +238,5 @@ def run_curated_lines_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     drops = read_pos_drops(spark, tables_dir)
     for _ in range(2):
         merge_deliveries(spark, drops, delivered_path)
-    delivered = spark.read.schema(CURATED_SCHEMA).parquet(delivered_path)
+    delivered = read_table(spark, delivered_path, CURATED_SCHEMA)
     return curated_view(read_pos_lines(spark, tables_dir), delivered)

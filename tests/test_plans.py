@@ -45,3 +45,19 @@ def test_distinct_counts_avoid_expand(spark, data_dir):
     lines = read_pos_lines(spark, f"{data_dir}/sf0.001")
     for df in (analytics.store_daily_sales(lines), analytics.alcohol_receipt_share_by_hour(lines), analytics.pos_lines_quality_profile(lines)):
         assert "Expand" not in _plan(df)
+
+
+def test_loaded_key_check_prunes_to_the_delivery(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from konbini.plans import ingest
+    from konbini.sources import read_pos_drops
+
+    drops = read_pos_drops(spark, f"{data_dir}/sf0.001")
+    ingest.ingest_drops(spark, drops, f"{scratch}/curated", f"{scratch}/quarantine", f"{scratch}/staging")
+    one_file = drops.filter(F.col("drop_file") == drops.select(F.min("drop_file")).first()[0])
+    loaded = ingest.loaded_keys_of(ingest.read_partitioned(spark, f"{scratch}/curated", ingest.CURATED_SCHEMA), one_file)
+    plan = _plan(loaded)
+    day = one_file.select(F.min("drop_file")).first()[0].split("/")[1]
+    assert f"PartitionFilters: [isnotnull(drop_day#" in plan and f" = {day})]" in plan
+    assert "EqualTo(drop_file,drops/" in plan
