@@ -11,10 +11,13 @@ keys already in the curated and quarantine tables, and writes through
 Spark's job commit, so a run stopped part way leaves no visible partial
 output and the rerun loads exactly the missing lines.
 
-Both tables are partitioned by delivery day (the ``YYYY-MM-DD`` folder in
-the file path) and sorted by file within each partition, so checking a
-delivery against what is loaded lists only that delivery's days and reads
-only row groups of its files.
+Both tables are partitioned by delivery month (from the ``YYYY-MM-DD``
+folder in the file path) and sorted by file within each partition, so
+checking a delivery against what is loaded lists only that delivery's
+months and reads only row groups of its files. Months keep the number of
+partitions small: a task writes one file per month it holds, and a
+delivery covers a month or two (a day per partition would mean a file per
+day per task when a load spans a long period).
 """
 
 from __future__ import annotations
@@ -62,34 +65,35 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
-DAY_COLUMN = "drop_day"
-UNKNOWN_DAY = "unknown"
-# The delivery day in a file path: its first YYYY-MM-DD segment.
-DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})"
+MONTH_COLUMN = "drop_month"
+UNKNOWN_MONTH = "unknown"
+# The delivery month in a file path: from its first YYYY-MM-DD segment.
+DAY_PATTERN = r"(\d{4}-\d{2})-\d{2}"
 
 
-def drop_day() -> Column:
-    """The delivery day of a line, from its file path."""
-    day = F.regexp_extract("drop_file", DAY_PATTERN, 1)
-    return F.when(day != "", day).otherwise(F.lit(UNKNOWN_DAY))
+def drop_month() -> Column:
+    """The delivery month (``YYYY-MM``) of a line, from its file path."""
+    month = F.regexp_extract("drop_file", DAY_PATTERN, 1)
+    return F.when(month != "", month).otherwise(F.lit(UNKNOWN_MONTH))
 
 
-def _day_of(path: str) -> str:
+def _month_of(path: str) -> str:
     found = re.search(DAY_PATTERN, path)
-    return found.group(1) if found else UNKNOWN_DAY
+    return found.group(1) if found else UNKNOWN_MONTH
 
 
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """A loaded-lines table folder with ``schema`` (its partition column
     dropped), empty if it does not exist yet."""
-    return read_partitioned(spark, path, schema).drop(DAY_COLUMN)
+    return read_partitioned(spark, path, schema).drop(MONTH_COLUMN)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A loaded-lines table with its ``drop_day`` partition column."""
+    """A loaded-lines table with its ``drop_month`` partition column."""
+    full = StructType([*schema.fields, StructField(MONTH_COLUMN, StringType(), True)])
     if path_exists(spark, path):
-        return spark.read.schema(StructType([*schema.fields, StructField(DAY_COLUMN, StringType(), True)])).parquet(path)
-    return spark.createDataFrame([], StructType([*schema.fields, StructField(DAY_COLUMN, StringType(), True)]))
+        return spark.read.schema(full).parquet(path)
+    return spark.createDataFrame([], full)
 
 
 # Up to this many delivered file names are pushed into the scan of loaded
@@ -106,15 +110,15 @@ def loaded_keys_of(loaded: DataFrame, deliveries: DataFrame) -> DataFrame:
     are pushed into the Parquet scan as an IN filter; the loaded tables are
     written sorted by file, so row groups of other files are skipped on
     their min/max statistics instead of being read. A table partitioned by
-    delivery day is also pruned to the delivery's days.
+    delivery month is also pruned to the delivery's months.
     """
     files = [r[0] for r in deliveries.select("drop_file").distinct().limit(MAX_PUSHED_FILES + 1).collect()]
     if len(files) > MAX_PUSHED_FILES:
         return loaded.select(*LINE_KEY)
     pruned = loaded.filter(F.col("drop_file").isin(files))
-    if DAY_COLUMN in loaded.columns:
-        days = sorted({_day_of(f) for f in files if f is not None})
-        pruned = pruned.filter(F.col(DAY_COLUMN).isin(days))
+    if MONTH_COLUMN in loaded.columns:
+        months = sorted({_month_of(f) for f in files if f is not None})
+        pruned = pruned.filter(F.col(MONTH_COLUMN).isin(months))
     return pruned.select(*LINE_KEY)
 
 
@@ -124,11 +128,11 @@ def write_clustered(df: DataFrame, path: str, mode: str) -> None:
     df.sortWithinPartitions(*LINE_KEY).write.mode(mode).parquet(path)
 
 
-def write_by_day(df: DataFrame, path: str) -> None:
-    """Append loaded lines partitioned by delivery day, sorted by file and
-    line within each day."""
-    dated = df.withColumn(DAY_COLUMN, drop_day())
-    dated.sortWithinPartitions(DAY_COLUMN, *LINE_KEY).write.mode("append").partitionBy(DAY_COLUMN).parquet(path)
+def write_by_month(df: DataFrame, path: str) -> None:
+    """Append loaded lines partitioned by delivery month, sorted by file and
+    line within each file written."""
+    dated = df.withColumn(MONTH_COLUMN, drop_month())
+    dated.sortWithinPartitions(MONTH_COLUMN, *LINE_KEY).write.mode("append").partitionBy(MONTH_COLUMN).parquet(path)
 
 
 def ingest_drops(spark: SparkSession, drops: DataFrame, curated_path: str, quarantine_path: str, staging_root: str) -> dict[str, int]:
@@ -145,8 +149,8 @@ def ingest_drops(spark: SparkSession, drops: DataFrame, curated_path: str, quara
     )
     new = checked_deliveries(drops).join(loaded, LINE_KEY, "left_anti")
     staged = save_table(new.select("drop_file", "line_no", "received_at", "line", "_fields", "reason"), staging_path)
-    write_by_day(accepted(staged), curated_path)
-    write_by_day(rejected(staged), quarantine_path)
+    write_by_month(accepted(staged), curated_path)
+    write_by_month(rejected(staged), quarantine_path)
     counts = staged.groupBy(F.col("reason").isNull().alias("ok")).count().collect()
     return {("accepted" if r["ok"] else "rejected"): r["count"] for r in counts}
 
@@ -221,7 +225,7 @@ def merge_deliveries(spark: SparkSession, deliveries: DataFrame, delivered_path:
     are left alone, so a rerun (or a rerun after a stop) adds nothing."""
     existing = loaded_keys_of(read_partitioned(spark, delivered_path, CURATED_SCHEMA), deliveries)
     new = accepted(checked_deliveries(deliveries)).join(existing, LINE_KEY, "left_anti")
-    write_by_day(new, delivered_path)
+    write_by_month(new, delivered_path)
 
 
 def curated_view(base: DataFrame, delivered: DataFrame) -> DataFrame:

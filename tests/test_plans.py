@@ -58,6 +58,6 @@ def test_loaded_key_check_prunes_to_the_delivery(spark, data_dir, scratch):
     one_file = drops.filter(F.col("drop_file") == drops.select(F.min("drop_file")).first()[0])
     loaded = ingest.loaded_keys_of(ingest.read_partitioned(spark, f"{scratch}/curated", ingest.CURATED_SCHEMA), one_file)
     plan = _plan(loaded)
-    day = one_file.select(F.min("drop_file")).first()[0].split("/")[1]
-    assert f"PartitionFilters: [isnotnull(drop_day#" in plan and f" = {day})]" in plan
+    month = one_file.select(F.min("drop_file")).first()[0].split("/")[1][:7]
+    assert "PartitionFilters: [isnotnull(drop_month#" in plan and f" = {month})]" in plan
     assert "EqualTo(drop_file,drops/" in plan
