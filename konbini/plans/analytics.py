@@ -1,12 +1,14 @@
 """Sales analytics over all categories at once, and receipt-level views.
 
 Where the single-category reports answer one question per run, these
-group by category (or by receipt) in one pass over the lines. Every
-measure is an algebraic aggregate (count, sum, min, max), so Spark combines
-it map-side before the shuffle and a hot store or receipt never reaches one
-task as raw rows. Distinct counts are written as two grouped aggregates
-(first by the distinct key, then by the report key) instead of
-``countDistinct``, which keeps each stage a plain hash aggregate.
+group by category (or by receipt) in one pass over the lines. The exact
+measures are algebraic aggregates (count, sum, min, max) and the
+approximate ones mergeable sketches (HyperLogLog++, quantile summaries), so
+Spark combines them map-side before the shuffle and a hot store or receipt
+never reaches one task as raw rows. Distinct counts are written as two
+grouped aggregates (first by the distinct key, then by the report key)
+instead of ``countDistinct``, which keeps each stage a plain hash
+aggregate.
 """
 
 from __future__ import annotations
