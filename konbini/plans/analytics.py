@@ -318,6 +318,20 @@ def store_category_mix(lines: DataFrame) -> DataFrame:
     return mixed.withColumn("mix_index", F.col("store_share") / F.col("chain_share"))
 
 
+def repeat_item_share_by_category(lines: DataFrame, min_units: int = 2) -> DataFrame:
+    """Per category: receipts holding it, receipts where one of its products
+    was bought ``min_units`` times or more (units summed over the receipt's
+    lines of that product), and their share."""
+    per_item = lines.groupBy("category_name", "receipt_id", "item_name").agg(_sum("quantity").alias("units"))
+    per_receipt = per_item.groupBy("category_name", "receipt_id").agg(
+        F.max((F.col("units") >= min_units).cast("int")).alias("repeat")
+    )
+    per_category = per_receipt.groupBy("category_name").agg(
+        F.count(F.lit(1)).alias("receipts"), _sum("repeat").alias("repeat_receipts")
+    )
+    return per_category.withColumn("share", F.col("repeat_receipts") / F.col("receipts"))
+
+
 def new_item_first_weeks(lines: DataFrame, category: str = NEW_ITEM, days: int = 28) -> DataFrame:
     """For each product in the new-item category: its first sale date and
     the units, receipts and selling days in its first ``days`` days.
@@ -357,6 +371,7 @@ run_store_daily_sales = _runner(store_daily_sales)
 run_store_hour_traffic = _runner(store_hour_traffic)
 run_store_category_mix = _runner(store_category_mix)
 run_new_item_first_weeks = _runner(new_item_first_weeks)
+run_repeat_item_share_by_category = _runner(repeat_item_share_by_category)
 run_alcohol_receipt_share_by_hour = _runner(alcohol_receipt_share_by_hour)
 run_basket_size_distribution = _runner(basket_size_distribution)
 run_duplicate_lines_by_location = _runner(duplicate_lines_by_location)
