@@ -61,3 +61,34 @@ def test_loaded_key_check_prunes_to_the_delivery(spark, data_dir, scratch):
     month = one_file.select(F.min("drop_file")).first()[0].split("/")[1][:7]
     assert "PartitionFilters: [isnotnull(drop_month#" in plan and f" = {month})]" in plan
     assert "EqualTo(drop_file,drops/" in plan
+
+
+ANALYTICS = [
+    "units_by_category",
+    "category_monthly_units_revenue",
+    "category_units_by_hour",
+    "category_units_by_location_code",
+    "category_units_by_sex_age",
+    "top_items_by_category",
+    "money_measure_gap_by_category",
+    "avg_payment_by_location_code",
+    "avg_payment_by_sex_age",
+    "store_daily_sales",
+    "store_hour_traffic",
+    "new_item_first_weeks",
+    "repeat_item_share_by_category",
+    "alcohol_receipt_share_by_hour",
+    "basket_size_distribution",
+    "duplicate_lines_by_location",
+    "pos_lines_quality_profile",
+    "receipt_consistency_check",
+    "items_bought_with_category",
+    "approx_receipts_by_category",
+    "approx_receipt_total_quantiles_by_sex",
+]
+
+
+@pytest.mark.parametrize("name", ANALYTICS)
+def test_analytics_have_no_python_nodes(spark, data_dir, name):
+    plan = _plan(getattr(analytics, name)(read_pos_lines(spark, f"{data_dir}/sf0.001")))
+    assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
