@@ -149,6 +149,19 @@ def alcohol_receipt_share_by_hour(lines: DataFrame, keywords=ALCOHOL_KEYWORDS) -
     return per_hour.withColumn("share", F.col("alcohol_receipts") / F.col("receipts"))
 
 
+def hourly_category_mix(lines: DataFrame) -> DataFrame:
+    """Per hour of day and category: receipts of that hour holding the
+    category, all receipts of that hour, and the share. Hours are verbatim
+    ('7' and '07' differ); a receipt counts in each hour its lines carry."""
+    per_receipt = lines.groupBy("sale_hour", "category_name", "receipt_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_category = per_receipt.groupBy("sale_hour", "category_name").agg(F.count(F.lit(1)).alias("receipts"))
+    per_hour = lines.groupBy("sale_hour", "receipt_id").agg(F.count(F.lit(1)).alias("_n")).groupBy("sale_hour").agg(
+        F.count(F.lit(1)).alias("hour_receipts")
+    )
+    mixed = per_category.join(per_hour, "sale_hour")
+    return mixed.withColumn("share", F.col("receipts") / F.col("hour_receipts"))
+
+
 def basket_size_distribution(lines: DataFrame) -> DataFrame:
     """Receipts, units and stored amount by number of lines on the receipt."""
     per_receipt = lines.groupBy("receipt_id").agg(
@@ -373,6 +386,7 @@ run_store_category_mix = _runner(store_category_mix)
 run_new_item_first_weeks = _runner(new_item_first_weeks)
 run_repeat_item_share_by_category = _runner(repeat_item_share_by_category)
 run_alcohol_receipt_share_by_hour = _runner(alcohol_receipt_share_by_hour)
+run_hourly_category_mix = _runner(hourly_category_mix)
 run_basket_size_distribution = _runner(basket_size_distribution)
 run_duplicate_lines_by_location = _runner(duplicate_lines_by_location)
 run_pos_lines_quality_profile = _runner(pos_lines_quality_profile)

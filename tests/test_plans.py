@@ -78,6 +78,7 @@ ANALYTICS = [
     "new_item_first_weeks",
     "repeat_item_share_by_category",
     "alcohol_receipt_share_by_hour",
+    "hourly_category_mix",
     "basket_size_distribution",
     "duplicate_lines_by_location",
     "pos_lines_quality_profile",
