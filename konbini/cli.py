@@ -35,6 +35,7 @@ def _lines(spark: SparkSession, path: str, fmt: str, report: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the command on a Spark session, return 0."""
     parser = argparse.ArgumentParser(prog="konbini", description="Point-of-sale sales reports on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
 

@@ -69,4 +69,5 @@ def category_demand_forecast(
 
 
 def run_category_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 28-day category forecast from the POS lines in ``tables_dir``."""
     return category_demand_forecast(read_pos_lines(spark, tables_dir))

@@ -193,6 +193,7 @@ def redeliveries(drops: DataFrame) -> DataFrame:
 
 
 def run_drop_redeliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files of ``tables_dir`` that arrived more than once."""
     return redeliveries(read_pos_drops(spark, tables_dir))
 
 
@@ -213,6 +214,7 @@ def late_files(drops: DataFrame, max_delay_hours: int = 168) -> DataFrame:
 
 
 def run_late_drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files of ``tables_dir`` that first arrived over a week late."""
     return late_files(read_pos_drops(spark, tables_dir))
 
 

@@ -81,12 +81,15 @@ def association_rules(lines: DataFrame, min_support: float = 0.005, min_confiden
 
 
 def run_item_pair_receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts per product pair over the POS lines in ``tables_dir``."""
     return item_pair_receipts(read_pos_lines(spark, tables_dir))
 
 
 def run_frequent_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent product sets over the POS lines in ``tables_dir``."""
     return frequent_itemsets(read_pos_lines(spark, tables_dir))
 
 
 def run_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Association rules over the POS lines in ``tables_dir``."""
     return association_rules(read_pos_lines(spark, tables_dir))

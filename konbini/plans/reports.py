@@ -220,64 +220,80 @@ def run_report(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def run_rice_ball_units_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``rice_ball_units_total`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "rice_ball_units_total")
 
 
 def run_rice_ball_units_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``rice_ball_units_by_item`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "rice_ball_units_by_item")
 
 
 def run_rice_ball_revenue_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``rice_ball_revenue_by_date`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "rice_ball_revenue_by_date")
 
 
 def run_new_item_units_by_item(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``new_item_units_by_item`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "new_item_units_by_item")
 
 
 def run_receipt_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``receipt_totals`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "receipt_totals")
 
 
 def run_avg_payment_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``avg_payment_by_sex`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "avg_payment_by_sex")
 
 
 def run_condom_units_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``condom_units_by_year`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "condom_units_by_year")
 
 
 def run_condom_units_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``condom_units_by_month`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "condom_units_by_month")
 
 
 def run_condom_units_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``condom_units_by_weekday`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "condom_units_by_weekday")
 
 
 def run_condom_units_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``condom_units_by_age`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "condom_units_by_age")
 
 
 def run_condom_units_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``condom_units_by_location`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "condom_units_by_location")
 
 
 def run_condom_units_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``condom_units_by_sex`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "condom_units_by_sex")
 
 
 def run_condom_revenue_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``condom_revenue_by_sex`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "condom_revenue_by_sex")
 
 
 def run_alcohol_units_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``alcohol_units_by_hour`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "alcohol_units_by_hour")
 
 
 def run_alcohol_basket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``alcohol_basket_lines`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "alcohol_basket_lines")
 
 
 def run_items_bought_with_alcohol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report ``items_bought_with_alcohol`` over the POS lines in ``tables_dir``, kept as a table and written as text."""
     return run_report(spark, tables_dir, "items_bought_with_alcohol")

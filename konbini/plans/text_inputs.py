@@ -93,6 +93,7 @@ def receipt_totals_from_text(drops: DataFrame) -> DataFrame:
 
 
 def run_receipt_totals_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-receipt totals from the delivered text in ``tables_dir``, written as a text report."""
     result = receipt_totals_from_text(read_pos_drops(spark, tables_dir))
     return _publish_from_text(spark, "receipt_totals", result)
 
@@ -124,6 +125,7 @@ def avg_payment_from_totals(stored_totals: DataFrame) -> DataFrame:
 
 
 def run_avg_payment_from_stored_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean receipt total per buyer sex from stored receipt-total reports, written as text."""
     result = avg_payment_from_totals(run_receipt_totals_report_scan(spark, tables_dir))
     folder = fresh_folder(spark, "avg_payment_from_stored_totals")
     kept = save_table(result, f"{folder}/table")
@@ -143,6 +145,7 @@ def co_purchased_from_stored(stored_baskets: DataFrame, keywords=ALCOHOL_KEYWORD
 
 
 def run_items_bought_with_alcohol_from_stored_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of non-alcohol products from stored basket reports, written as text."""
     stored = read_report_files(spark, tables_dir, "alcohol_baskets")
     result = co_purchased_from_stored(parse_basket_lines(stored))
     report = reports.REPORTS["items_bought_with_alcohol"]

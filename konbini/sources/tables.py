@@ -14,6 +14,7 @@ from konbini.schema import DROPS_SCHEMA, POS_SCHEMA, REPORT_FILES_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of table ``name`` in ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -50,6 +50,7 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -64,5 +65,6 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def create_empty_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path`` (failing if it exists)."""
     fs, jpath = hadoop_fs(spark, path)
     fs.create(jpath, False).close()
