@@ -155,9 +155,8 @@ def hourly_category_mix(lines: DataFrame) -> DataFrame:
     ('7' and '07' differ); a receipt counts in each hour its lines carry."""
     per_receipt = lines.groupBy("sale_hour", "category_name", "receipt_id").agg(F.count(F.lit(1)).alias("_n"))
     per_category = per_receipt.groupBy("sale_hour", "category_name").agg(F.count(F.lit(1)).alias("receipts"))
-    per_hour = lines.groupBy("sale_hour", "receipt_id").agg(F.count(F.lit(1)).alias("_n")).groupBy("sale_hour").agg(
-        F.count(F.lit(1)).alias("hour_receipts")
-    )
+    hour_receipts = per_receipt.select("sale_hour", "receipt_id").distinct()
+    per_hour = hour_receipts.groupBy("sale_hour").agg(F.count(F.lit(1)).alias("hour_receipts"))
     mixed = per_category.join(per_hour, "sale_hour")
     return mixed.withColumn("share", F.col("receipts") / F.col("hour_receipts"))
 
