@@ -97,6 +97,21 @@ def money_measure_gap_by_category(lines: DataFrame) -> DataFrame:
     )
 
 
+def discount_depth_by_store_month(lines: DataFrame) -> DataFrame:
+    """Per store location and unpadded year-month: lines, lines charged below
+    list price (quantity x unit price), list and charged amounts, and the
+    depth 1 - charged / list (NULL when the list amount is 0)."""
+    list_amount = _revenue()
+    grouped = lines.groupBy("location", period_key("month").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("line_total") < list_amount, 1)).alias("discounted_lines"),
+        _sum(list_amount).alias("list_amount"),
+        _sum("line_total").alias("charged_amount"),
+    )
+    depth = F.when(F.col("list_amount") != 0, F.lit(1.0) - F.col("charged_amount") / F.col("list_amount"))
+    return grouped.withColumn("depth", depth)
+
+
 def avg_payment_by_location_code(lines: DataFrame) -> DataFrame:
     """Receipt count and mean receipt total per location code of the
     receipt (its greatest location name)."""
@@ -377,6 +392,7 @@ run_category_units_by_location_code = _runner(category_units_by_location_code)
 run_category_units_by_sex_age = _runner(category_units_by_sex_age)
 run_top_items_by_category = _runner(top_items_by_category)
 run_money_measure_gap_by_category = _runner(money_measure_gap_by_category)
+run_discount_depth_by_store_month = _runner(discount_depth_by_store_month)
 run_avg_payment_by_location_code = _runner(avg_payment_by_location_code)
 run_avg_payment_by_sex_age = _runner(avg_payment_by_sex_age)
 run_store_daily_sales = _runner(store_daily_sales)

@@ -71,6 +71,7 @@ ANALYTICS = [
     "category_units_by_sex_age",
     "top_items_by_category",
     "money_measure_gap_by_category",
+    "discount_depth_by_store_month",
     "avg_payment_by_location_code",
     "avg_payment_by_sex_age",
     "store_daily_sales",
