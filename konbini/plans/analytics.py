@@ -308,10 +308,12 @@ def approx_top_items(lines: DataFrame, share: float = 0.01) -> DataFrame:
 
     The per-product sums are exact: with map-side combining the only shuffle
     carries one partial sum per product per task, the size of the product
-    catalogue, so a sketch would save nothing and add error. The grand total
-    is a scalar subquery over the same sums.
+    catalogue, so a sketch would save nothing and add error. The sums are
+    written once and the grand total is a scalar subquery over them, so the
+    lines are scanned a single time.
     """
     per_item = lines.groupBy("item_name").agg(_sum("quantity").alias("units"))
+    per_item = save_table(per_item, fresh_folder(lines.sparkSession, "units_per_item"))
     total = per_item.agg(F.sum("units")).scalar()
     return per_item.filter(F.col("units") >= F.lit(share) * total).select(
         "item_name", F.col("units").cast("double").alias("approx_units")
