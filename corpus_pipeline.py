@@ -23,8 +23,8 @@ LEAK_WORDS = 10
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are likelier clean than toxic, by a model learned from the labelled ones."""
-    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    toxicity = toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"), "doc_id", "text", "toxic")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    toxicity = toxicity_model(docs, labels, "doc_id", "text", "toxic")
     return docs.where(toxicity(F.col("text")) < 0.5)
 
 

@@ -1,8 +1,7 @@
 """Near-duplicate texts by SimHash fingerprints.
 
 Fingerprints within a small Hamming distance are found in two steps. First
-each fingerprint is embedded as the bit counts of its sixteen four-bit
-segments. The Manhattan distance of two such points never exceeds the
+each fingerprint is embedded as the bit counts of its three-bit segments. The Manhattan distance of two such points never exceeds the
 Hamming distance of their fingerprints, so only fingerprints that meet
 another one on this integer grid can have a link. Those are then verified
 exactly on the fingerprints themselves.
@@ -30,8 +29,8 @@ from konbini.llm.lineage import settled
 MAX_DISTANCE = 2
 _SEED = 42
 _BLOCK = 1 << 16
-_EVEN_BITS = 0x5555555555555555
-_LOW_PAIRS = 0x3333333333333333
+_SEGMENTS = 21
+_SEGMENT_ENDS = sum(1 << 3 * i for i in range(_SEGMENTS))
 
 
 def text_fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -67,10 +66,10 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 
 
 def _segment_counts(fp: Column) -> Column:
-    """The bit counts of the sixteen four-bit segments, each in its own four bits."""
-    even, odd = fp.bitwiseAND(F.lit(_EVEN_BITS)), F.shiftrightunsigned(fp, 1).bitwiseAND(F.lit(_EVEN_BITS))
-    pairs = even.bitwiseXOR(odd).bitwiseOR(F.shiftleft(even.bitwiseAND(odd), 1))
-    return pairs.bitwiseAND(F.lit(_LOW_PAIRS)) + F.shiftrightunsigned(pairs, 2).bitwiseAND(F.lit(_LOW_PAIRS))
+    """The bit counts of the 21 lowest three-bit segments, each in its own three bits."""
+    shifted = [fp, F.shiftrightunsigned(fp, 1), F.shiftrightunsigned(fp, 2)]
+    first, second, third = (bits.bitwiseAND(F.lit(_SEGMENT_ENDS)) for bits in shifted)
+    return first + second + third
 
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:
@@ -80,7 +79,7 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     meet at one point, each is linked with the smallest of them.
     """
     counts = _segment_counts(F.col("fp"))
-    steps = [counts] + [counts + F.lit(sign * (1 << 4 * i)) for i in range(16) for sign in (1, -1)]
+    steps = [counts] + [counts + F.lit(sign * (1 << 3 * i)) for i in range(_SEGMENTS) for sign in (1, -1)]
     grid = prints.select("fp", F.explode(F.array(*steps)).alias("point"))
     shared = grid.groupBy("point").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
     close = settled(grid.join(shared.select("point"), "point", "left_semi").select("fp").distinct())

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from konbini.llm.lineage import settled
 
 _STEPS, _CLOSE = 40, 1e-4
-_PART_ROWS = 10_000
+_PART_ROWS = 500
 
 
 def word_count(text: Column) -> Column:

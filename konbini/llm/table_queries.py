@@ -10,10 +10,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from konbini.llm.benchmark_overlap import benchmark_overlap
+from konbini.llm.host_trust import url_verdicts
+from konbini.llm.page_text import main_text
+from konbini.llm.quality_trees import quality_model
 from konbini.llm.secret_scan import SECRET_RULES, secret_spans
 from konbini.llm.simhash import simhash_groups
 from konbini.llm.source_mix import source_mix, word_count
 from konbini.llm.toxicity import toxicity_model
+from konbini.llm.vector_links import vector_links
+from konbini.llm.warc_archive import archived_records, write_archive
+from konbini.sources.workspace import fresh_folder
+
+#: Hosts and path starts with a known verdict.
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,9 +40,24 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def _labelled(spark: SparkSession, tables_dir: str, label: str, held_out: Column) -> DataFrame:
-    labels = _table(spark, tables_dir, "labels").where(~held_out).select("doc_id", label)
-    return _table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def run_page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives and reads the records back."""
+    pages, archive = _table(spark, tables_dir, "pages"), fresh_folder(spark, "page-archive")
+    write_archive(pages, archive, "page_id", "url", F.encode("html", "UTF-8"))
+    return archived_records(spark, archive).select(
+        F.col("record_id").cast("bigint").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"),
+    )
+
+
+def run_vector_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate links and groups of all embeddings at a cosine of 0.95."""
+    linked = vector_links(_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", cosine=0.95)
+    kept = (F.col("id") == F.col("component")).alias("kept")
+    return linked.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), kept)
 
 
 def run_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,8 +107,8 @@ def run_document_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFra
 def run_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity score of every document; labels of held-out documents are not learned from."""
     held_out = _held_out(5, 0)
-    toxicity = toxicity_model(_labelled(spark, tables_dir, "toxic", held_out), "doc_id", "text", "toxic")
-    docs = _table(spark, tables_dir, "documents")
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels").where(~held_out)
+    toxicity = toxicity_model(docs, labels, "doc_id", "text", "toxic")
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -91,3 +121,24 @@ def run_document_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix.select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def run_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; labels of held-out documents are not learned from."""
+    held_out = _held_out(4, 2)
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels").where(~held_out)
+    quality = quality_model(docs, labels, "doc_id", "text", "quality")
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def run_page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url", main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def run_page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to allow or block every page, by its url and the trust in its host."""
+    pages = _table(spark, tables_dir, "pages")
+    return url_verdicts(pages, "page_id", "url", "html", URL_RULES).withColumnRenamed("id", "page_id")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from konbini.llm.labelled import labelled_sample
 from konbini.llm.words import normal_words
 
 _BITS = 20
@@ -63,27 +64,24 @@ def _chance(margin):
 
 
 def toxicity_model(
-    labelled: DataFrame, id_column: str, text_column: str, label_column: str, max_rows: int = 12_000, steps: int = 36_000
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str,
+    text_column: str,
+    label_column: str,
+    max_rows: int = 12_000,
+    steps: int = 36_000,
 ):
     """A column function that gives the chance, 0 to 1, that a text is toxic.
 
-    It learns from ``labelled``, whose labels are 1 for toxic and 0 for
-    clean; rows with a null label are left out and null texts count as
-    empty. Beyond ``max_rows`` it learns from the rows whose ids hash lowest,
-    so that learning takes a bounded time and one task. It goes over the rows
-    until it has taken ``steps`` learning steps. Without any labelled row
-    every text gets one half.
+    It learns from the ``docs`` with a label in ``labels``, 1 for toxic and 0
+    for clean; null labels are left out and null texts count as empty. Beyond
+    ``max_rows`` labels it uses those whose ids hash lowest, so that learning
+    takes a bounded time and one task. It goes over the examples until it has
+    taken ``steps`` learning steps. Without any example every text gets one
+    half.
     """
-    rows = (
-        labelled.where(F.col(label_column).isin(0, 1))
-        .select(
-            F.xxhash64(F.col(id_column).cast("string")).alias("place"),
-            F.encode(text_column, "UTF-8").alias("text"),
-            F.col(label_column).cast("int").alias("label"),
-        )
-        .orderBy("place", "text", "label")
-        .limit(max_rows)
-    )
+    rows = labelled_sample(docs, labels, id_column, text_column, label_column, max_rows)
 
     def learned(batches):
         examples = [
@@ -106,7 +104,7 @@ def toxicity_model(
     model = rows.coalesce(1).mapInArrow(learned, "number bigint, weight double").toPandas()
     numbers, values = model["number"].to_numpy(np.int64), model["weight"].to_numpy(np.float64)
     bias = float(values[numbers == -1].sum())
-    shared = labelled.sparkSession.sparkContext.broadcast((numbers[numbers >= 0], values[numbers >= 0]))
+    shared = docs.sparkSession.sparkContext.broadcast((numbers[numbers >= 0], values[numbers >= 0]))
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
