@@ -16,7 +16,7 @@ _SHORT = "The harbour in winter"
 _MAIN = (
     ("article",), ("main", "article"), ("main",), ('div class="content"',), ('div id="main-content"', "article"),
     ('div class="post-body"',), ('section class="entry-content"',), ('div class="wrapper"', 'div class="article-text"'),
-    ("div", "div"), ('div class="container"', 'main role="main"', "section"), ('div class="story"',), (),
+    ("div", "div"), ("div",), ("div", "article"), ("div", "div", "div"), ("div", "section", "div"), ('div class="container"', 'main role="main"', "section"), ('div class="story"',), (),
 )
 
 #: Elements that hold boilerplate: menus, headers, footers, sidebars, notices, adverts, forms, reader comments.
@@ -35,7 +35,7 @@ _FILLINGS = (
     f"{_TEXT}",
     '<ul><li><a href="/a">Boats</a></li><li><a href="/b">Market</a></li></ul>',
     f"<h3>{_SHORT}</h3><p>{_TEXT}</p><p>{_TEXT}</p>",
-    f"<div><p>{_TEXT}</p></div>",
+    f"<p>{_TEXT}</p><p>{_TEXT}</p>",
     f'<h1>{_SHORT}</h1><a href="/">Home</a>',
     f"<h2>{_SHORT}</h2><div><p>{_TEXT}</p></div><div><p>{_TEXT}</p></div>",
 )

@@ -128,17 +128,26 @@ def parse_page(html: str) -> Page:
 
 
 def _looks(blocks: list[Block]) -> list[list[str]]:
-    """What each block looks like, with the text of everything inside it."""
+    """What each block looks like, with the text of everything inside it.
+
+    A plain block that is all its parent of the same tag holds adds nothing to what the parent looks like.
+    """
     chars, linked = [b.chars for b in blocks], [b.linked for b in blocks]
     for i in range(len(blocks) - 1, 0, -1):
         chars[blocks[i].parent] += chars[i]
         linked[blocks[i].parent] += linked[i]
+    again = [alone and not b.hints and b.tag == blocks[b.parent].tag for alone, b in zip(_alone(blocks), blocks)]
     return [
-        [f"tag {b.tag}", f"links {min(3, 4 * linked[i] // max(1, chars[i]))}", *(f"name {w}" for w in b.hints)]
+        [] if again[i] else [f"tag {b.tag}" + " named" * bool(b.hints), f"links {min(3, 4 * linked[i] // max(1, chars[i]))}", *(f"name {w}" for w in b.hints)]
         for i, b in enumerate(blocks)
     ]
 
 
+def _scaled(off: float, on: float) -> tuple[float, float]:
+    total = off + on
+    return (off / total, on / total) if total else (0.5, 0.5)
+
+
 def _alone(blocks: list[Block]) -> list[bool]:
     """Whether each block is all that its parent holds."""
     children = Counter(b.parent for b in blocks)
@@ -150,11 +159,12 @@ class PageModel:
 
     ``moves[alone][parent][child]`` is the chance of a child's state, with a
     potential of its own for a child that is all that its parent holds.
+    ``looks`` has the log odds of main text by look.
     """
 
     def __init__(self, pages: list[str], smoothing: float = 0.5):
-        seen, total = (Counter(), Counter()), [0, 0]
-        moves = [[[smoothing] * 2 for _ in range(2)] for _ in range(2)]
+        seen = (Counter(), Counter())
+        moves = [[[smoothing / 50] * 2 for _ in range(2)] for _ in range(2)]
         for html in pages:
             blocks = parse_page(html).blocks
             alone = _alone(blocks)
@@ -162,40 +172,32 @@ class PageModel:
             for i in range(len(blocks) - 1, 0, -1):
                 state[blocks[i].parent] |= state[i]
             for i, looks in enumerate(_looks(blocks)):
-                seen[state[i]].update(looks)
-                total[state[i]] += 1
+                seen[state[i]].update([*looks, ""])  # "" counts the blocks
                 if i:
                     moves[alone[i]][state[blocks[i].parent]][state[i]] += 1
         self.moves = [[[n / sum(row) for n in row] for row in kind] for kind in moves]
-        self.evidence = {
-            look: log((seen[1][look] + smoothing) / (total[1] + 1)) - log((seen[0][look] + smoothing) / (total[0] + 1))
-            for look in seen[0] | seen[1]
-        }
+
+        def chance(state: int, look: str) -> float:
+            return (seen[state][look] + smoothing) / (seen[state][""] + 1)
+
+        self.looks = {look: log(chance(1, look) / chance(0, look)) for look in seen[0] | seen[1]}
 
     def chances(self, blocks: list[Block]) -> list[float]:
         """The chance of every block to be main text or to hold some."""
-        n, kinds = len(blocks), [self.moves[alone] for alone in _alone(blocks)]
-        ratio = [exp(max(-30.0, min(30.0, sum(self.evidence.get(x, 0.0) for x in looks)))) for looks in _looks(blocks)]
-        below = [[1.0, r] for r in ratio]  # what a block and all inside it say about its state
-        sent = [(1.0, 1.0)] * n
+        n, moves = len(blocks), [self.moves[alone] for alone in _alone(blocks)]
+        odds = [sum(self.looks.get(x, 0.0) for x in looks) for looks in _looks(blocks)]
+        # What a block and all inside it say about its state, and what it tells its parent.
+        below, sent = [_scaled(1.0, exp(max(-30.0, min(30.0, x)))) for x in odds], [(1.0, 1.0)] * n
         for i in range(n - 1, 0, -1):
-            (off, on), moves = below[i], kinds[i]
-            up = (moves[0][0] * off + moves[0][1] * on, moves[1][0] * off + moves[1][1] * on)
-            scale = up[0] + up[1]
-            sent[i] = (up[0] / scale, up[1] / scale)
+            (off, on), ((off_off, off_on), (on_off, on_on)) = below[i], moves[i]
+            sent[i] = _scaled(off_off * off + off_on * on, on_off * off + on_on * on)
             parent = below[blocks[i].parent]
-            parent[0] *= sent[i][0]
-            parent[1] *= sent[i][1]
-            scale = parent[0] + parent[1]
-            parent[0] /= scale
-            parent[1] /= scale
+            below[blocks[i].parent] = _scaled(parent[0] * sent[i][0], parent[1] * sent[i][1])
         whole = [(0.0, 1.0)] * n  # the page itself holds the main text
         for i in range(1, n):
             off, on = (p / max(s, 1e-300) for p, s in zip(whole[blocks[i].parent], sent[i]))
-            here, moves = below[i], kinds[i]
-            both = ((off * moves[0][0] + on * moves[1][0]) * here[0], (off * moves[0][1] + on * moves[1][1]) * here[1])
-            scale = both[0] + both[1]
-            whole[i] = (both[0] / scale, both[1] / scale)
+            (off_off, off_on), (on_off, on_on) = moves[i]
+            whole[i] = _scaled((off * off_off + on * on_off) * below[i][0], (off * off_on + on * on_on) * below[i][1])
         return [on for _, on in whole]
 
     def text(self, html: str | None) -> str:

@@ -30,6 +30,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
 
 
+def _share(part: Column, whole: Column) -> Column:
+    """``part / whole``; 0 for a source or document without words."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
 def source_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
     """``sources(key, weight, source_size)`` with ``target``.
 
@@ -55,7 +60,7 @@ def source_targets(sources: DataFrame, max_repeats: int) -> DataFrame:
 
 def _balanced(sizes: DataFrame, targets: DataFrame, max_repeats: int) -> DataFrame:
     """``targets`` with the ``tilt`` per mean document size that makes each source reach its target."""
-    scaled = F.col("size") / F.col("mean")
+    scaled = _share(F.col("size"), F.col("mean"))
     rate = F.least(F.exp(F.col("tilt") * scaled), F.lit(float(max_repeats)))
     moving = F.exp(F.col("tilt") * scaled) < max_repeats
     state = targets.withColumns({
@@ -74,8 +79,8 @@ def _balanced(sizes: DataFrame, targets: DataFrame, max_repeats: int) -> DataFra
                 F.sum(F.when(moving, F.col("n") * F.col("size") * scaled * rate).otherwise(0.0)).alias("slope"),
             )
         )
-        off = F.log(F.col("reached") / F.col("target"))
-        step = F.col("tilt") - F.col("off") * F.col("reached") / F.col("slope")
+        off = F.log(_share(F.col("reached"), F.col("target")))
+        step = F.col("tilt") - F.col("off") * _share(F.col("reached"), F.col("slope"))
         inside = (F.col("slope") > 0) & (step < F.col("high")) & (F.col("low").isNull() | (step > F.col("low")))
         state = settled(
             state.join(sums, "key", "left")
@@ -99,7 +104,7 @@ def _balanced(sizes: DataFrame, targets: DataFrame, max_repeats: int) -> DataFra
 
 def _whole_copies(sizes: DataFrame, rates: DataFrame, max_repeats: int) -> DataFrame:
     """``(key, size, n, copies)``: whole copies to take in all from the ``n`` documents of a source and size."""
-    rate = F.least(F.exp(F.col("tilt") * F.col("size") / F.col("mean")), F.lit(float(max_repeats)))
+    rate = F.least(F.exp(F.col("tilt") * _share(F.col("size"), F.col("mean"))), F.lit(float(max_repeats)))
     rate = F.when(F.col("target") > 0, rate).otherwise(F.lit(1.0))
     by_size = Window.partitionBy("key").orderBy("size")
     source = Window.partitionBy("key")
@@ -112,7 +117,7 @@ def _whole_copies(sizes: DataFrame, rates: DataFrame, max_repeats: int) -> DataF
         gap = F.round("target") - F.sum(F.col("copies") * F.col("size")).over(source)
         room = F.when(F.col("_gap") > 0, F.col("n") * max_repeats - F.col("copies")).otherwise(F.col("copies"))
         fits = (F.col("size") > 0) & (F.col("size") <= F.abs("_gap")) & (room > 0)
-        change = F.least(room, F.floor(F.abs("_gap") / F.col("size"))) * F.signum("_gap")
+        change = F.least(room, F.floor(_share(F.abs("_gap"), F.col("size")))) * F.signum("_gap")
         out = (
             out.withColumn("_gap", gap)
             .withColumn("_pick", F.max(F.when(fits, F.col("size"))).over(source))
