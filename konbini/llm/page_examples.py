@@ -37,7 +37,7 @@ _FILLINGS = (
     f"<h3>{_SHORT}</h3><p>{_TEXT}</p><p>{_TEXT}</p>",
     f"<p>{_TEXT}</p><p>{_TEXT}</p>",
     f'<h1>{_SHORT}</h1><a href="/">Home</a>',
-    f"<h2>{_SHORT}</h2><div><p>{_TEXT}</p></div><div><p>{_TEXT}</p></div>",
+    f"<h2>{_SHORT}</h2><div><p>{_TEXT}</p><p>{_TEXT}</p></div>",
 )
 _BLOCKS = (
     ("h1", _SHORT), ("p", _TEXT), ("p", f"{_TEXT} {_TEXT}"), ("h2", _SHORT), ("p", f'See <a href="/c">the market</a>. {_TEXT}'),
