@@ -12,17 +12,12 @@ Spark's job commit, so a run stopped part way leaves no visible partial
 output and the rerun loads exactly the missing lines.
 
 Both tables are partitioned by delivery month (from the ``YYYY-MM-DD``
-folder in the file path) and sorted by file within each partition, so
-checking a delivery against what is loaded lists only that delivery's
-months and reads only row groups of its files. Months keep the number of
-partitions small: a task writes one file per month it holds, and a
-delivery covers a month or two (a day per partition would mean a file per
-day per task when a load spans a long period).
+folder in the file path), so a delivery is checked against its own months
+only. Within a month the files cover separate ranges of delivered files.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,11 +72,6 @@ def drop_month() -> Column:
     return F.when(month != "", month).otherwise(F.lit(UNKNOWN_MONTH))
 
 
-def _month_of(path: str) -> str:
-    found = re.search(DAY_PATTERN, path)
-    return found.group(1) if found else UNKNOWN_MONTH
-
-
 def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """A loaded-lines table folder with ``schema`` (its partition column
     dropped), empty if it does not exist yet."""
@@ -96,43 +86,25 @@ def read_partitioned(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], full)
 
 
-# Up to this many delivered file names are pushed into the scan of loaded
-# keys as an IN filter. Longer lists cost more to plan than they save, and
-# the anti-join then reads all loaded keys.
-MAX_PUSHED_FILES = 256
-
-
 def loaded_keys_of(loaded: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The loaded ``(drop_file, line_no)`` keys that new ``deliveries`` can match.
 
-    A delivery (one micro-batch, one drop of files) usually names few files
-    compared with everything loaded. When the names fit a short list they
-    are pushed into the Parquet scan as an IN filter; the loaded tables are
-    written sorted by file, so row groups of other files are skipped on
-    their min/max statistics instead of being read. A table partitioned by
-    delivery month is also pruned to the delivery's months.
+    Only the delivery months of the new files are read; the calendar bounds
+    their number. The join on the keys does the rest.
     """
-    files = [r[0] for r in deliveries.select("drop_file").distinct().limit(MAX_PUSHED_FILES + 1).collect()]
-    if len(files) > MAX_PUSHED_FILES:
-        return loaded.select(*LINE_KEY)
-    pruned = loaded.filter(F.col("drop_file").isin(files))
-    if MONTH_COLUMN in loaded.columns:
-        months = sorted({_month_of(f) for f in files if f is not None})
-        pruned = pruned.filter(F.col(MONTH_COLUMN).isin(months))
-    return pruned.select(*LINE_KEY)
-
+    months = [row[0] for row in deliveries.select(drop_month()).distinct().collect()]
+    return loaded.filter(F.col(MONTH_COLUMN).isin(months)).select(*LINE_KEY)
 
-def write_clustered(df: DataFrame, path: str, mode: str) -> None:
-    """Write a loaded-lines table sorted by file and line within each task, so
-    Parquet statistics let later key checks skip unrelated row groups."""
-    df.sortWithinPartitions(*LINE_KEY).write.mode(mode).parquet(path)
 
+def write_by_month(df: DataFrame, path: str, mode: str = "append") -> None:
+    """Write loaded lines partitioned by delivery month.
 
-def write_by_month(df: DataFrame, path: str) -> None:
-    """Append loaded lines partitioned by delivery month, sorted by file and
-    line within each file written."""
-    dated = df.withColumn(MONTH_COLUMN, drop_month())
-    dated.sortWithinPartitions(MONTH_COLUMN, *LINE_KEY).write.mode("append").partitionBy(MONTH_COLUMN).parquet(path)
+    The lines are range-partitioned by month and file, so each task writes
+    few months and the files of a month cover separate ranges of delivered
+    files, which their Parquet statistics tell apart.
+    """
+    dated = df.withColumn(MONTH_COLUMN, drop_month()).repartitionByRange(MONTH_COLUMN, *LINE_KEY)
+    dated.sortWithinPartitions(MONTH_COLUMN, *LINE_KEY).write.mode(mode).partitionBy(MONTH_COLUMN).parquet(path)
 
 
 def ingest_drops(spark: SparkSession, drops: DataFrame, curated_path: str, quarantine_path: str, staging_root: str) -> dict[str, int]:
@@ -155,25 +127,22 @@ def ingest_drops(spark: SparkSession, drops: DataFrame, curated_path: str, quara
     return {("accepted" if r["ok"] else "rejected"): r["count"] for r in counts}
 
 
-def _ingest_twice(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    """Ingest the delivered files into fresh tables, then ingest them again;
-    the second run finds every line loaded and adds nothing."""
+def _ingested(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
+    """Ingest the delivered files into fresh curated and quarantine tables."""
     folder = fresh_folder(spark, "drop_ingest")
-    drops = read_pos_drops(spark, tables_dir)
-    for _ in range(2):
-        ingest_drops(spark, drops, f"{folder}/curated", f"{folder}/quarantine", f"{folder}/staging")
+    ingest_drops(spark, read_pos_drops(spark, tables_dir), f"{folder}/curated", f"{folder}/quarantine", f"{folder}/staging")
     return f"{folder}/curated", f"{folder}/quarantine"
 
 
 def run_drop_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated lines loaded from the delivered files."""
-    curated, _ = _ingest_twice(spark, tables_dir)
+    curated, _ = _ingested(spark, tables_dir)
     return read_table(spark, curated, CURATED_SCHEMA)
 
 
 def run_drop_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivered lines the ingest rejects, with the reason."""
-    _, quarantine = _ingest_twice(spark, tables_dir)
+    _, quarantine = _ingested(spark, tables_dir)
     return read_table(spark, quarantine, QUARANTINE_SCHEMA)
 
 
@@ -238,11 +207,9 @@ def curated_view(base: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def run_curated_lines_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the delivered files into the curated lines twice; the result
-    holds every existing line once and every accepted delivered line once."""
+    """Merge the delivered files into the curated lines: every existing line
+    and every accepted delivered line once."""
     delivered_path = f"{fresh_folder(spark, 'curated_lines_merge')}/delivered"
-    drops = read_pos_drops(spark, tables_dir)
-    for _ in range(2):
-        merge_deliveries(spark, drops, delivered_path)
+    merge_deliveries(spark, read_pos_drops(spark, tables_dir), delivered_path)
     delivered = read_table(spark, delivered_path, CURATED_SCHEMA)
     return curated_view(read_pos_lines(spark, tables_dir), delivered)

@@ -94,10 +94,9 @@ def delivered_lines(drops: DataFrame) -> DataFrame:
     """One row per delivered line ``(drop_file, line_no)``.
 
     A file delivered again repeats its lines; each line is kept once, with
-    ``received_at`` its earliest arrival. The aggregate is combined map-side
-    before the shuffle, so a re-sent file costs little.
+    ``received_at`` its earliest arrival. The text is part of the key, which
+    keeps this a hash aggregate, combined map-side, with filters on the text
+    below the shuffle.
     """
-    return drops.groupBy("drop_file", "line_no").agg(
-        F.min("received_at").alias("received_at"),
-        F.min("line").alias("line"),
-    )
+    first = drops.groupBy("drop_file", "line_no", "line").agg(F.min("received_at").alias("received_at"))
+    return first.select("drop_file", "line_no", "received_at", "line")

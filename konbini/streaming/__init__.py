@@ -1,18 +1,15 @@
 """Structured Streaming: continuous ingest of delivered POS files and
 reports kept current as the files arrive."""
 
-from konbini.streaming.drops import curated_stream, load_batch, read_curated, read_quarantine, start_ingest
-from konbini.streaming.reports import STREAM_REPORTS, compact_report, current_report, start_report, store_daily_amount
+from konbini.streaming.drops import load_batch, read_curated, read_quarantine, start_ingest
+from konbini.streaming.reports import STREAM_REPORTS, LiveReport, current_report
 
 __all__ = [
     "STREAM_REPORTS",
-    "compact_report",
-    "curated_stream",
+    "LiveReport",
     "current_report",
     "load_batch",
     "read_curated",
     "read_quarantine",
     "start_ingest",
-    "start_report",
-    "store_daily_amount",
 ]

@@ -1,158 +1,39 @@
 """Reports kept current as delivered lines are loaded.
 
-Each report is a stateful streaming aggregation over the curated lines
-stream in ``update`` mode: Spark keeps the running sums per key in its
-checkpointed state store, and every micro-batch emits the keys it changed
-with their new totals. ``foreachBatch`` writes those rows to the report
-table as version ``batch_id=N`` (replacing that folder, so a replayed batch
-rewrites the same rows). The current report is, per key, the row of the
-latest version.
-
-No watermark is set: late files count in full whatever their sale date,
-and the state holds one entry per report key. Per-receipt state grows with
-the data, so the RocksDB state store (on local disk, checkpointed to the
-shared folder) is used unless the session names another provider before
-the first start.
+The ingest writes, for every micro-batch, the grouped sums of that batch's
+accepted lines to a folder of their own. A report is the sum over all
+folders. A batch that is replayed after a stop replaces its folder, so it
+counts once wherever the stop came; late files count in full whatever their
+sale date; and no state is kept beyond these sums.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from konbini.operators import period_key, receipts
 from konbini.plans import reports
-from konbini.sources.workspace import hadoop_fs, path_exists
 
-VERSION_COLUMN = "batch_id"
 
+@dataclass(frozen=True)
+class LiveReport:
+    """``partial`` sums up one batch of lines; ``combine`` makes the report from the sums of all batches."""
 
-def write_version(updates: DataFrame, batch_id: int, table_path: str) -> None:
-    """Write the rows one micro-batch changed as version ``batch_id``."""
-    updates.write.mode("overwrite").parquet(f"{table_path}/{VERSION_COLUMN}={batch_id}")
+    partial: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame], DataFrame]
 
 
-STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+def current_report(spark: SparkSession, table_path: str, report: LiveReport) -> DataFrame:
+    """The report over all batches loaded so far."""
+    return report.combine(spark.read.parquet(table_path))
 
 
-CHANGELOG_CHECKPOINTING = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless another store was chosen, and
-    checkpoint only each batch's changes unless that was set either way."""
-    current = spark.conf.get(STATE_STORE_PROVIDER, DEFAULT_PROVIDER)
-    if current == DEFAULT_PROVIDER:
-        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
-    if spark.conf.get(CHANGELOG_CHECKPOINTING, None) is None:
-        spark.conf.set(CHANGELOG_CHECKPOINTING, "true")
-
-
-def start_report(
-    lines: DataFrame,
-    compute: Callable[[DataFrame], DataFrame],
-    table_path: str,
-    checkpoint_path: str,
-    available_now: bool = True,
-    processing_time: str | None = None,
-) -> StreamingQuery:
-    """Start keeping ``compute(lines)`` current in ``table_path``."""
-    use_rocksdb_state(lines.sparkSession)
-    writer = (
-        compute(lines)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(lambda df, batch_id: write_version(df, batch_id, table_path))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
-    return writer.start()
-
-
-def _snapshots_path(table_path: str) -> str:
-    return f"{table_path.rstrip('/')}.snapshots"
-
-
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Version numbers written to the report table."""
-    fs, jpath = hadoop_fs(spark, table_path)
-    if not fs.exists(jpath):
-        return []
-    prefix = f"{VERSION_COLUMN}="
-    names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
-    return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
-
-
-def _newest_snapshot(spark: SparkSession, table_path: str) -> tuple[int, str] | None:
-    """(version covered, folder) of the newest committed snapshot."""
-    root = _snapshots_path(table_path)
-    fs, jpath = hadoop_fs(spark, root)
-    if not fs.exists(jpath):
-        return None
-    best = None
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("upto=")):
-            continue
-        folder = f"{root}/{name}"
-        if not path_exists(spark, f"{folder}/_SUCCESS"):
-            continue
-        upto = int(name[len("upto="):].split("-")[0])
-        if best is None or upto > best[0]:
-            best = (upto, folder)
-    return best
-
-
-def current_report(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
-    """The report as of the latest version: per key, the row of the newest
-    version that changed it.
-
-    Reading starts from the newest committed snapshot (see
-    :func:`compact_report`) and adds only the versions written after it,
-    which partition pruning keeps from being read.
-    """
-    versions = spark.read.parquet(table_path)
-    snapshot = _newest_snapshot(spark, table_path)
-    if snapshot is not None:
-        upto, folder = snapshot
-        base = spark.read.parquet(folder).withColumn(VERSION_COLUMN, F.lit(upto).cast(versions.schema[VERSION_COLUMN].dataType))
-        versions = base.unionByName(versions.filter(F.col(VERSION_COLUMN) > upto))
-    latest = F.max(VERSION_COLUMN).over(Window.partitionBy(*[F.col(k) for k in keys]))
-    newest = versions.withColumn("_latest", latest).filter(F.col(VERSION_COLUMN) == F.col("_latest"))
-    return newest.drop("_latest", VERSION_COLUMN)
-
-
-def compact_report(spark: SparkSession, table_path: str, keys: Sequence[str]) -> int | None:
-    """Write the current report as a snapshot at its newest version, so later
-    reads skip every version up to it. Nothing is deleted or overwritten:
-    each attempt writes a folder of its own, and an attempt that did not
-    commit is ignored by readers. Returns the version the snapshot covers,
-    or None when there is nothing to compact."""
-    versions = _versions(spark, table_path)
-    if not versions:
-        return None
-    upto = versions[-1]
-    snapshot = _newest_snapshot(spark, table_path)
-    if snapshot is None or snapshot[0] < upto:
-        target = f"{_snapshots_path(table_path)}/upto={upto}-{uuid.uuid4().hex[:12]}"
-        current_report(spark, table_path, keys).write.mode("errorifexists").parquet(target)
-    return upto
-
-
-def rice_ball_units_by_item(lines: DataFrame) -> DataFrame:
-    """Rice-ball units per product name."""
-    return reports.rice_ball_units_by_item(lines)
-
-
-def alcohol_units_by_hour(lines: DataFrame) -> DataFrame:
-    """Alcohol units per hour of day."""
-    return reports.alcohol_units_by_hour(lines)
+def _total(name: str):
+    return F.sum(name).cast("bigint").alias(name)
 
 
 def category_daily_units(lines: DataFrame) -> DataFrame:
@@ -162,31 +43,33 @@ def category_daily_units(lines: DataFrame) -> DataFrame:
     )
 
 
-def receipt_totals(lines: DataFrame) -> DataFrame:
-    """Per receipt: greatest buyer sex and total stored amount."""
-    return receipts(lines, "receipt_id", ["buyer_sex"], "line_total")
-
-
 def receipt_day_amounts(lines: DataFrame) -> DataFrame:
-    """Stored amount per (location, sale date, receipt): the state behind
-    the store daily report, whose receipt counts need each receipt once."""
+    """Stored amount per (location, sale date, receipt). A receipt's lines can
+    come in several batches, so it is counted only when all are combined."""
     dated = lines.withColumn("sale_date", period_key("date"))
     return dated.groupBy("location", "sale_date", "receipt_id").agg(F.sum("line_total").alias("amount"))
 
 
 def store_daily_amount(receipt_days: DataFrame) -> DataFrame:
-    """Receipts and stored amount per (location, sale date) from the current
-    per-receipt amounts."""
-    return receipt_days.groupBy("location", "sale_date").agg(
-        F.count(F.lit(1)).alias("receipts"), F.sum("amount").cast("bigint").alias("amount")
-    )
-
-
-# Report name -> (streaming aggregation, key columns of its table).
-STREAM_REPORTS: dict[str, tuple[Callable[[DataFrame], DataFrame], tuple[str, ...]]] = {
-    "rice_ball_units_by_item": (rice_ball_units_by_item, ("item_name",)),
-    "alcohol_units_by_hour": (alcohol_units_by_hour, ("sale_hour",)),
-    "category_daily_units": (category_daily_units, ("category_name", "sale_date")),
-    "receipt_totals": (receipt_totals, ("receipt_id",)),
-    "receipt_day_amounts": (receipt_day_amounts, ("location", "sale_date", "receipt_id")),
+    """Receipts and stored amount per (location, sale date)."""
+    per_receipt = receipt_days.groupBy("location", "sale_date", "receipt_id").agg(_total("amount"))
+    return per_receipt.groupBy("location", "sale_date").agg(F.count(F.lit(1)).alias("receipts"), _total("amount"))
+
+
+STREAM_REPORTS = {
+    "rice_ball_units_by_item": LiveReport(
+        reports.rice_ball_units_by_item, lambda sums: sums.groupBy("item_name").agg(_total("units"))
+    ),
+    "alcohol_units_by_hour": LiveReport(
+        reports.alcohol_units_by_hour, lambda sums: sums.groupBy("sale_hour").agg(_total("units"))
+    ),
+    "category_daily_units": LiveReport(
+        category_daily_units,
+        lambda sums: sums.groupBy("category_name", "sale_date").agg(_total("units"), _total("revenue")),
+    ),
+    "receipt_totals": LiveReport(
+        lambda lines: receipts(lines, "receipt_id", ["buyer_sex"], "line_total"),
+        lambda sums: sums.groupBy("receipt_id").agg(F.max("buyer_sex").alias("buyer_sex"), _total("receipt_total")),
+    ),
+    "store_daily_amount": LiveReport(receipt_day_amounts, store_daily_amount),
 }

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from konbini.plans import ingest, reports
 from konbini.schema import DROPS_SCHEMA
-from konbini.streaming import curated_stream, current_report, read_curated, read_quarantine, start_ingest, start_report
-from konbini.streaming.reports import STREAM_REPORTS
+from konbini.streaming import STREAM_REPORTS, current_report, load_batch, read_curated, read_quarantine, start_ingest
 
 T0 = datetime.datetime(2014, 1, 4, 9, 0, 0)
 
@@ -64,27 +63,43 @@ def test_stream_ingest_equals_batch_ingest_and_survives_restarts(spark, scratch)
     assert all(r[2] == T0 for r in first)
 
 
+def _report_rows(spark, folder):
+    return {name: sorted(map(str, current_report(spark, f"{folder}/{name}", report).collect())) for name, report in STREAM_REPORTS.items()}
+
+
 def test_stream_reports_match_batch_reports(spark, scratch):
-    landing, curated, quarantine = (f"{scratch}/{n}" for n in ("landing", "curated", "quarantine"))
+    live = {f"{scratch}/reports/{name}": report for name, report in STREAM_REPORTS.items()}
     for number, wave in enumerate(WAVES):
-        spark.createDataFrame(wave, DROPS_SCHEMA).write.parquet(f"{landing}/wave={number}")
-        stream = spark.readStream.schema(DROPS_SCHEMA).parquet(landing)
-        start_ingest(stream, curated, quarantine, f"{scratch}/ckpt-ingest").awaitTermination()
-        for name in ("rice_ball_units_by_item", "receipt_totals"):
-            compute, _ = STREAM_REPORTS[name]
-            start_report(curated_stream(spark, curated), compute, f"{scratch}/reports/{name}", f"{scratch}/ckpt-{name}").awaitTermination()
-    lines = read_curated(spark, curated)
-    units = {tuple(r) for r in current_report(spark, f"{scratch}/reports/rice_ball_units_by_item", ["item_name"]).collect()}
-    assert units == {tuple(r) for r in reports.rice_ball_units_by_item(lines).collect()} == {("鮭おにぎり", 1), ("梅おにぎり", 7)}
-    totals = current_report(spark, f"{scratch}/reports/receipt_totals", ["receipt_id"]).select("receipt_id", "buyer_sex", "receipt_total")
-    want = reports.receipt_totals(lines)
-    assert {tuple(r) for r in totals.collect()} == {tuple(r) for r in want.collect()}
+        spark.createDataFrame(wave, DROPS_SCHEMA).write.parquet(f"{scratch}/landing/wave={number}")
+        stream = spark.readStream.schema(DROPS_SCHEMA).parquet(f"{scratch}/landing")
+        start_ingest(stream, f"{scratch}/curated", f"{scratch}/quarantine", f"{scratch}/ckpt", reports=live).awaitTermination()
+    lines = read_curated(spark, f"{scratch}/curated")
+    got = _report_rows(spark, f"{scratch}/reports")
+    for name, report in STREAM_REPORTS.items():
+        assert got[name] == sorted(map(str, report.combine(report.partial(lines)).collect())), name
+    units = current_report(spark, f"{scratch}/reports/rice_ball_units_by_item", STREAM_REPORTS["rice_ball_units_by_item"])
+    assert {tuple(r) for r in units.collect()} == {("鮭おにぎり", 1), ("梅おにぎり", 7)}
+    totals = current_report(spark, f"{scratch}/reports/receipt_totals", STREAM_REPORTS["receipt_totals"])
+    assert {tuple(r) for r in totals.collect()} == {tuple(r) for r in reports.receipt_totals(lines).collect()}
     assert totals.filter(F.col("receipt_id") == "R1").first().receipt_total == 3 * 200
 
 
-def test_replayed_batch_changes_nothing(spark, scratch):
-    from konbini.streaming import load_batch
+def test_stop_before_a_commit_doubles_nothing_in_the_reports(spark, scratch):
+    live = {f"{scratch}/reports/{name}": report for name, report in STREAM_REPORTS.items()}
+    places = (f"{scratch}/curated", f"{scratch}/quarantine")
+    batches = [spark.createDataFrame(wave, DROPS_SCHEMA) for wave in WAVES]
+    load_batch(batches[0], 0, *places, live)
+    load_batch(batches[1], 1, *places, live)
+    before = _report_rows(spark, f"{scratch}/reports")
+    # As if the run had stopped when the files were there but not the mark of a finished write.
+    for folder in (*places, *live):
+        os.rename(f"{folder}/batch_id=1/_SUCCESS", f"{folder}/batch_id=1/_stopped")
+    assert _report_rows(spark, f"{scratch}/reports") == before
+    load_batch(batches[1], 1, *places, live)
+    assert _report_rows(spark, f"{scratch}/reports") == before
+
 
+def test_replayed_batch_changes_nothing(spark, scratch):
     curated, quarantine = f"{scratch}/curated", f"{scratch}/quarantine"
     first = spark.createDataFrame(WAVES[0], DROPS_SCHEMA)
     second = spark.createDataFrame(WAVES[1], DROPS_SCHEMA)
@@ -97,22 +112,3 @@ def test_replayed_batch_changes_nothing(spark, scratch):
     rows = read_curated(spark, curated).collect()
     assert len(rows) == len({(r.drop_file, r.line_no) for r in rows}) == 3
     assert len(read_quarantine(spark, quarantine).collect()) == 2
-
-
-def test_compacted_report_reads_the_same(spark, scratch):
-    from konbini.streaming import compact_report
-
-    landing, curated, quarantine = (f"{scratch}/{n}" for n in ("landing", "curated", "quarantine"))
-    table = f"{scratch}/reports/rice_ball_units_by_item"
-    compute, keys = STREAM_REPORTS["rice_ball_units_by_item"]
-    for number, wave in enumerate(WAVES):
-        spark.createDataFrame(wave, DROPS_SCHEMA).write.parquet(f"{landing}/wave={number}")
-        stream = spark.readStream.schema(DROPS_SCHEMA).parquet(landing)
-        start_ingest(stream, curated, quarantine, f"{scratch}/ckpt-ingest").awaitTermination()
-        start_report(curated_stream(spark, curated), compute, table, f"{scratch}/ckpt-report").awaitTermination()
-        if number == 1:
-            assert compact_report(spark, table, keys) is not None
-            assert compact_report(spark, table, keys) is not None  # a second call writes nothing new
-    got = {tuple(r) for r in current_report(spark, table, list(keys)).collect()}
-    assert got == {("鮭おにぎり", 1), ("梅おにぎり", 7)}
-    assert len(os.listdir(f"{table}.snapshots")) == 1
