@@ -67,15 +67,17 @@ def write_sharded_report(
 def read_sharded_report(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a sharded report: shard number, 1-based position, line.
 
-    The shard is the part number of the file. Within a shard, lines are in
-    key order, so the position is the line's rank by its key bytes.
+    The shard is the part number of the file. The position is that of the
+    line in its file: the splits of a file are ordered by their start, and
+    ids grow with the lines within a split.
     """
     lines = spark.read.text(path).select(
-        F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).cast("int").alias("shard"),
+        F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("int").alias("shard"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
-    key = F.substring_index("line", "\t", 1)
-    position = F.row_number().over(Window.partitionBy("shard").orderBy(key.cast("binary"), "line"))
+    position = F.row_number().over(Window.partitionBy("shard").orderBy("_start", "_id"))
     return lines.select("shard", position.cast("bigint").alias("position"), "line")
 
 

@@ -99,3 +99,10 @@ def test_sharded_report_query_holds_every_line_once(spark, data_dir):
             assert [r.position for r in ordered] == list(range(1, len(ordered) + 1))
             keys = [r.line.split("\t", 1)[0].encode("utf-8") for r in ordered]
             assert keys == sorted(keys)
+
+
+def test_sharded_report_keeps_the_order_of_the_file(spark, scratch):
+    with open(f"{scratch}/part-00003-x.txt", "w", encoding="utf-8") as out:
+        out.write("b\t1\na\t2\nc\t3\n")
+    rows = read_sharded_report(spark, scratch).orderBy("position").collect()
+    assert [tuple(r) for r in rows] == [(3, 1, "b\t1"), (3, 2, "a\t2"), (3, 3, "c\t3")]
