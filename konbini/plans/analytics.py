@@ -362,19 +362,33 @@ def repeat_item_share_by_category(lines: DataFrame, min_units: int = 2) -> DataF
 
 
 def new_item_first_weeks(lines: DataFrame, category: str = NEW_ITEM, days: int = 28) -> DataFrame:
-    """For each product in the new-item category: its first sale date and
-    the units, receipts and selling days in its first ``days`` days.
-
-    Dates are calendar dates built from the text fields (padded or not);
-    lines whose fields do not form a date are left out.
+    """For each product in the new-item category: its launch date, and the
+    units and receipts of the ``days`` days from then.
+
+    A few lines carry dates long before a product was sold. The launch is
+    therefore the first sale date whose next ``days`` days sell at least a
+    tenth of what such a period sells on average over the product's sale
+    dates; ``earlier_units`` has the units dated before it. Dates are
+    calendar dates built from the text fields (padded or not); lines whose
+    fields do not form a date are left out.
     """
     dated = in_category(lines, category).withColumn("date", calendar_date()).filter(F.col("date").isNotNull())
-    first = dated.groupBy("item_name").agg(F.min("date").alias("first_sale_date"))
-    early = dated.join(first, "item_name").filter(F.datediff("date", "first_sale_date") < days)
-    per_receipt = early.groupBy("item_name", "first_sale_date", "receipt_id").agg(_sum("quantity").alias("units"))
+    daily = dated.groupBy("item_name", "date").agg(_sum("quantity").alias("units"))
+    ahead = Window.partitionBy("item_name").orderBy(F.unix_date("date")).rangeBetween(0, days - 1)
+    periods = daily.withColumn("_next", F.sum("units").over(ahead))
+    periods = periods.withColumn("_usual", F.avg("_next").over(Window.partitionBy("item_name")))
+    launch = periods.filter(F.col("_next") >= 0.1 * F.col("_usual")).groupBy("item_name").agg(F.min("date").alias("first_sale_date"))
+    per_receipt = (
+        dated.join(launch, "item_name")
+        .withColumn("_day", F.datediff("date", "first_sale_date"))
+        .filter(F.col("_day") < days)
+        .groupBy("item_name", "first_sale_date", "receipt_id", (F.col("_day") < 0).alias("_early"))
+        .agg(_sum("quantity").alias("units"))
+    )
     return per_receipt.groupBy("item_name", "first_sale_date").agg(
-        _sum("units").alias("units"),
-        F.count(F.lit(1)).alias("receipts"),
+        F.coalesce(_sum(F.when(~F.col("_early"), F.col("units"))), F.lit(0)).alias("units"),
+        F.count_if(~F.col("_early")).alias("receipts"),
+        F.coalesce(_sum(F.when(F.col("_early"), F.col("units"))), F.lit(0)).alias("earlier_units"),
     )
 
 
