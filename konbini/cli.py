@@ -21,7 +21,6 @@ from konbini.plans.ingest import ingest_drops
 from konbini.plans.reports import REPORTS
 from konbini.schema import DROPS_SCHEMA, POS_SCHEMA
 from konbini.sources import read_pos_text, save_table, write_report
-from konbini.tuning import configure_for_input
 
 
 # Receipt totals read only the first 17 fields, so text lines need no more.
@@ -58,7 +57,6 @@ def main(argv: list[str] | None = None) -> int:
 
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"konbini {args.command}").getOrCreate()
-    configure_for_input(spark, [args.drops if args.command == "ingest" else args.input])
     if args.command == "all-reports":
         counts = run_all_reports(spark, args.input, args.output, args.format).collect()
         print(json.dumps({r.report: r.lines for r in counts}, ensure_ascii=False))

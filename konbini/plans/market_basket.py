@@ -18,28 +18,6 @@ from pyspark.sql import functions as F
 from konbini.sources import fresh_folder, read_pos_lines, save_table
 
 
-def receipt_items(lines: DataFrame) -> DataFrame:
-    """Distinct (receipt_id, item_name) rows."""
-    return lines.select("receipt_id", "item_name").distinct()
-
-
-def item_pair_receipts(lines: DataFrame) -> DataFrame:
-    """For each unordered pair of different products bought on one receipt,
-    the number of receipts holding both (item_a before item_b in byte order).
-
-    A self-join of the distinct (receipt, product) rows on the receipt: the
-    pairs a receipt yields are bounded by its distinct products, and the
-    counts are combined map-side before the shuffle by pair. The distinct
-    rows are de-duplicated map-side, then hash-partitioned by receipt once;
-    both sides of the join read that one exchange.
-    """
-    items = receipt_items(lines).repartition("receipt_id")
-    a = items.select("receipt_id", F.col("item_name").alias("item_a"))
-    b = items.select("receipt_id", F.col("item_name").alias("item_b"))
-    pairs = a.join(b, "receipt_id").filter(F.col("item_a") < F.col("item_b"))
-    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("receipts"))
-
-
 def baskets(lines: DataFrame) -> DataFrame:
     """One row per receipt with the array of its distinct product names.
 
@@ -50,6 +28,19 @@ def baskets(lines: DataFrame) -> DataFrame:
     return lines.groupBy("receipt_id").agg(F.collect_set("item_name").alias("items"))
 
 
+def item_pair_receipts(lines: DataFrame) -> DataFrame:
+    """For each unordered pair of different products bought on one receipt,
+    the number of receipts holding both (item_a before item_b in byte order).
+
+    The pairs come from each receipt's set of products, so the lines are
+    shuffled by receipt once. The catalogue bounds the pairs of a receipt,
+    and their counts are combined map-side before the shuffle by pair.
+    """
+    first = baskets(lines).select("items", F.explode("items").alias("item_a"))
+    pairs = first.select("item_a", F.explode(F.filter("items", lambda item: item > F.col("item_a"))).alias("item_b"))
+    return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("receipts"))
+
+
 def fit_fp_growth(baskets_df: DataFrame, min_support: float, min_confidence: float = 0.0):
     """FP-growth over the baskets. The baskets are written once to the
     shared work folder, because the algorithm scans them several times."""

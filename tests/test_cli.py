@@ -1,22 +1,10 @@
-"""The command line and input-sized settings."""
+"""The command line."""
 
 from __future__ import annotations
 
 import os
 
 from konbini import cli
-from konbini.tuning import input_bytes, shuffle_partitions_for
-
-
-def test_shuffle_partitions_scale_with_input():
-    assert shuffle_partitions_for(0) == 200
-    assert shuffle_partitions_for(100 * 2**40) == 100 * 2**40 // (128 * 2**20)
-
-
-def test_input_bytes(spark, data_dir):
-    path = f"{data_dir}/sf0.001/pos_lines.parquet"
-    assert input_bytes(spark, [path]) > 0
-    assert input_bytes(spark, [path, f"{data_dir}/no-such-table"]) == input_bytes(spark, [path])
 
 
 def test_cli_report_and_all_reports(spark, data_dir, scratch):

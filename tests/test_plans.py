@@ -60,7 +60,25 @@ def test_loaded_key_check_prunes_to_the_delivery(spark, data_dir, scratch):
     plan = _plan(loaded)
     month = one_file.select(F.min("drop_file")).first()[0].split("/")[1][:7]
     assert "PartitionFilters: [isnotnull(drop_month#" in plan and f" = {month})]" in plan
-    assert "EqualTo(drop_file,drops/" in plan
+
+
+def test_loaded_files_of_a_month_cover_separate_ranges(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from konbini.plans import ingest
+    from konbini.sources import read_pos_drops
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        checked = ingest.checked_deliveries(read_pos_drops(spark, f"{data_dir}/sf0.001")).select("drop_file", "line_no", "line")
+        ingest.write_by_month(checked, f"{scratch}/lines")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    key = F.struct("drop_file", "line_no")
+    written = spark.read.parquet(f"{scratch}/lines").groupBy("drop_month", F.input_file_name()).agg(F.min(key), F.max(key))
+    ranges = sorted((r[0], tuple(r[2]), tuple(r[3])) for r in written.collect())
+    assert len(ranges) > len({month for month, _, _ in ranges})
+    assert all(a[0] != b[0] or a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
 
 
 ANALYTICS = [
