@@ -50,7 +50,7 @@ def write_all_reports(
     given, feeds the receipt totals instead (text input parsed with the 17
     fields those totals need).
 
-    The full table is scanned three times: once into the focus table that
+    The full table is scanned four times: once into the focus table that
     the twelve single-category reports read, and once each for the receipt
     totals and the alcohol baskets. Independent reports are submitted
     concurrently (``parallelism`` Spark jobs at a time) so small reports do
