@@ -51,8 +51,8 @@ def write_all_reports(
     fields those totals need).
 
     The full table is scanned four times: once into the focus table that
-    the twelve single-category reports read, and once each for the receipt
-    totals and the alcohol baskets. Independent reports are submitted
+    the twelve single-category reports read, once for the receipt
+    totals and twice for the alcohol baskets. Independent reports are submitted
     concurrently (``parallelism`` Spark jobs at a time) so small reports do
     not leave the cluster idle.
     """
