@@ -83,6 +83,27 @@ def top_items_by_category(lines: DataFrame, k: int = 10) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select("category_name", "rank", "item_name", "units")
 
 
+def item_abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Every product in class A, B or C by its part in total revenue.
+
+    Products are ranked by revenue, then by category and name. A product is in
+    class A if those before it bring less than ``a_percent`` of all revenue,
+    in B below ``b_percent``, else in C. The ranking runs on one row per
+    product, so its size is that of the catalogue.
+    """
+    products = lines.groupBy("item_name", "category_name").agg(_sum(_revenue()).alias("revenue"))
+    order = Window.orderBy(F.col("revenue").desc(), "category_name", "item_name")
+    ranked = products.withColumns({
+        "rank": F.row_number().over(order).cast("bigint"),
+        "cumulative_revenue": F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        "_total": F.sum("revenue").over(Window.partitionBy()),
+    })
+    before = (F.col("cumulative_revenue") - F.col("revenue")).cast("decimal(20,0)") * 100
+    total = F.col("_total").cast("decimal(20,0)")
+    abc = F.when(before < total * a_percent, "A").when(before < total * b_percent, "B").otherwise("C")
+    return ranked.withColumn("class", abc).drop("_total")
+
+
 def money_measure_gap_by_category(lines: DataFrame) -> DataFrame:
     """How far charged amounts fall short of quantity x unit price, per category."""
     list_amount = _revenue()
@@ -407,6 +428,7 @@ run_category_units_by_hour = _runner(category_units_by_hour)
 run_category_units_by_location_code = _runner(category_units_by_location_code)
 run_category_units_by_sex_age = _runner(category_units_by_sex_age)
 run_top_items_by_category = _runner(top_items_by_category)
+run_item_abc_classes = _runner(item_abc_classes)
 run_money_measure_gap_by_category = _runner(money_measure_gap_by_category)
 run_discount_depth_by_store_month = _runner(discount_depth_by_store_month)
 run_avg_payment_by_location_code = _runner(avg_payment_by_location_code)

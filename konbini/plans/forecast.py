@@ -1,15 +1,12 @@
 """Daily demand forecast per category for the weeks after the last sale.
 
-The model is a seasonal baseline that stores use for ordering: a recent
-level (mean daily units over the last ``level_days``) scaled by a
-day-of-week factor (that weekday's mean over the last ``season_weeks``
-weeks, relative to the overall daily mean over the same weeks). Days
-without sales count as zero, because means divide by the number of days in
-the window rather than by the days present.
+The forecast is the mean of a category's daily units over its whole history,
+in which a day counts half as much as one ``half_life_days`` later. So it
+follows the trend, while a category that has not sold lately still gets a
+forecast. Days without sales of a category count as zero.
 
-Everything is one grouped aggregation per category with conditional sums,
-then 28 forecast rows per category from a generated date sequence: no
-per-category Python and no calendar cross join.
+The history is one row per category and date, and the model one grouped sum
+over it.
 """
 
 from __future__ import annotations
@@ -30,42 +27,24 @@ def daily_units(lines: DataFrame) -> DataFrame:
 
 
 def category_demand_forecast(
-    lines: DataFrame,
-    horizon_days: int = 28,
-    level_days: int = 364,
-    season_weeks: int = 52,
-    as_of: datetime.date | None = None,
+    lines: DataFrame, horizon_days: int = 28, half_life_days: int = 180, as_of: datetime.date | None = None
 ) -> DataFrame:
     """Forecast units per category for each of the ``horizon_days`` days after
-    ``as_of`` (default: the last sale date), learned from the days up to it."""
-    # The daily table (categories x dates) is small; it is written once so the
-    # last sale date and the model both read it instead of rescanning lines.
+    ``as_of`` (default: the last sale date), learned from all days up to it.
+    A category whose returns outweigh its sales is forecast as zero."""
     daily = save_table(daily_units(lines), fresh_folder(lines.sparkSession, "daily_units"))
-    if as_of is None:
-        daily = daily.withColumn("_last", daily.agg(F.max("date")).scalar())
-    else:
-        daily = daily.filter(F.col("date") <= F.lit(as_of)).withColumn("_last", F.lit(as_of))
-    last = F.col("_last")
-    season_days = 7 * season_weeks
-    age = F.datediff(last, F.col("date"))
-    in_level = age < level_days
-    in_season = age < season_days
-    weekday = F.dayofweek("date")
-    aggs = [
-        (F.sum(F.when(in_level, F.col("units")).otherwise(0)) / level_days).alias("level"),
-        (F.sum(F.when(in_season, F.col("units")).otherwise(0)) / season_days).alias("season_mean"),
-    ]
-    aggs += [
-        (F.sum(F.when(in_season & (weekday == d), F.col("units")).otherwise(0)) / season_weeks).alias(f"wd{d}")
-        for d in range(1, 8)
-    ]
-    model = daily.filter(in_season | in_level).groupBy("category_name", "_last").agg(*aggs)
-    days = F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))
-    horizon = model.select("*", F.explode(days).alias("forecast_date"))
-    day_mean = F.element_at(F.array(*[F.col(f"wd{d}") for d in range(1, 8)]), F.dayofweek("forecast_date"))
-    factor = F.when(F.col("season_mean") > 0, day_mean / F.col("season_mean")).otherwise(F.lit(1.0))
-    forecast = F.greatest(F.col("level") * factor, F.lit(0.0))
-    return horizon.select("category_name", "forecast_date", forecast.alias("units_forecast"))
+    last = daily.agg(F.max("date")).scalar() if as_of is None else F.lit(as_of)
+    daily = daily.filter(F.col("date") <= last).withColumn("_last", last)
+    weight = F.pow(F.lit(0.5), F.datediff("_last", "date") / half_life_days)
+    # Stray lines carry dates before the first real sale; those days hold next to nothing and don't count as history.
+    by_date = daily.groupBy("date", "_last").agg(F.sum("units").alias("units"))
+    trading = by_date.filter(F.col("units") >= 0.1 * by_date.agg(F.avg("units")).scalar())
+    all_days = trading.agg(F.sum(weight)).scalar()
+    model = daily.groupBy("category_name", "_last").agg((F.sum(F.col("units") * weight) / all_days).alias("level"))
+    days = F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))
+    return model.select(
+        "category_name", F.explode(days).alias("forecast_date"), F.greatest("level", F.lit(0.0)).alias("units_forecast")
+    )
 
 
 def run_category_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ different hours), three integer measures.
 
 from __future__ import annotations
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 # The 20 POS columns in file order, with their types.
 POS_COLUMNS: list[tuple[str, str]] = [
@@ -61,6 +61,28 @@ REPORT_FILES_SCHEMA = StructType(
     ]
 )
 
+# Receipt heads: what the register noted when it closed a receipt.
+HEADS_SCHEMA = StructType(
+    [
+        StructField("receipt_id", StringType(), True),
+        StructField("store_code", StringType(), True),
+        StructField("line_count", LongType(), True),
+        StructField("amount", LongType(), True),
+    ]
+)
+
+# Priced sales: one row per item line, with the price charged.
+PRICED_SALES_SCHEMA = StructType(
+    [
+        StructField("store_code", StringType(), True),
+        StructField("sale_date", DateType(), True),
+        StructField("item_name", StringType(), True),
+        StructField("category_name", StringType(), True),
+        StructField("unit_price", LongType(), True),
+        StructField("quantity", LongType(), True),
+    ]
+)
+
 # Category names the single-category reports select (exact match).
 RICE_BALL = "おにぎり・おむすび"  # rice balls
 NEW_ITEM = "新規アイテム"  # the "new item" category

@@ -21,7 +21,7 @@ from konbini.sources.report_text import (
     write_report,
     write_sharded_report,
 )
-from konbini.sources.tables import read_pos_drops, read_pos_lines, read_report_files
+from konbini.sources.tables import read_pos_drops, read_pos_lines, read_priced_sales, read_receipt_heads, read_report_files
 from konbini.sources.workspace import fresh_folder, save_table, work_root
 
 __all__ = [
@@ -35,6 +35,8 @@ __all__ = [
     "read_pos_drops",
     "read_pos_lines",
     "read_pos_text",
+    "read_priced_sales",
+    "read_receipt_heads",
     "read_receipt_totals_report",
     "read_report",
     "read_report_files",

@@ -1,7 +1,8 @@
-"""Readers for the three Parquet tables the reports run on.
+"""Readers for the Parquet tables the reports run on.
 
 ``tables_dir`` is a folder (local, HDFS or object store) holding
-``pos_lines.parquet``, ``pos_drops.parquet`` and ``report_files.parquet``.
+``pos_lines.parquet``, ``pos_drops.parquet``, ``report_files.parquet``,
+``receipt_heads.parquet`` and ``priced_sales.parquet``.
 Each reader passes the fixed schema so Spark never infers it, and returns a
 lazy DataFrame: filters and column selections made later reach the scan.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from konbini.schema import DROPS_SCHEMA, POS_SCHEMA, REPORT_FILES_SCHEMA
+from konbini.schema import DROPS_SCHEMA, HEADS_SCHEMA, POS_SCHEMA, PRICED_SALES_SCHEMA, REPORT_FILES_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -32,3 +33,13 @@ def read_report_files(spark: SparkSession, tables_dir: str, report: str | None =
     """Text lines of stored result files, optionally of one report kind only."""
     df = spark.read.schema(REPORT_FILES_SCHEMA).parquet(table_path(tables_dir, "report_files"))
     return df if report is None else df.filter(df.report == report)
+
+
+def read_receipt_heads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per receipt as the register closed it."""
+    return spark.read.schema(HEADS_SCHEMA).parquet(table_path(tables_dir, "receipt_heads"))
+
+
+def read_priced_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales lines of a year with price revisions."""
+    return spark.read.schema(PRICED_SALES_SCHEMA).parquet(table_path(tables_dir, "priced_sales"))

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("pos_lines", "pos_drops", "report_files")
+TABLES = ("pos_lines", "pos_drops", "report_files", "receipt_heads", "priced_sales")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:

@@ -52,20 +52,20 @@ def test_forecast_horizon_shape(spark, data_dir):
     assert fc.filter(F.col("units_forecast") < 0).count() == 0
 
 
-def test_forecast_beats_history_mean_on_held_out_weeks(spark, data_dir):
-    lines = read_pos_lines(spark, f"{data_dir}/sf0.01")
-    daily = forecast.daily_units(lines)
-    last = daily.agg(F.max("date")).first()[0]
-    as_of = last - datetime.timedelta(days=28)
-    fc = forecast.category_demand_forecast(lines, as_of=as_of)
-    actual = daily.filter(F.col("date") > F.lit(as_of)).withColumnRenamed("date", "forecast_date")
-    history = daily.filter(F.col("date") <= F.lit(as_of)).groupBy("category_name").agg(
-        (F.sum("units") / F.countDistinct("date")).alias("mean")
-    )
-    joined = fc.join(actual, ["category_name", "forecast_date"], "left").join(history, "category_name", "left")
-    units = F.coalesce("units", F.lit(0))
-    r = joined.agg(
-        F.sum(F.abs(F.col("units_forecast") - units)).alias("model"),
-        F.sum(F.abs(F.col("mean") - units)).alias("mean"),
-    ).first()
-    assert r.model < r.mean
+def test_forecast_beats_flat_means_on_held_out_weeks(spark, data_dir):
+    lines = read_pos_lines(spark, f"{data_dir}/sf0.1").cache()
+    daily = forecast.daily_units(lines).toPandas().pivot(index="date", columns="category_name", values="units")
+    daily.index = daily.index.map(datetime.date.toordinal)
+    # Sales begin in 2013; single earlier lines carry wrong dates.
+    daily = daily.reindex(range(datetime.date(2013, 1, 1).toordinal(), daily.index.max() + 1)).fillna(0)
+    for periods_ago in (1, 3, 6, 9):
+        cut = len(daily) - 28 * periods_ago
+        history, actual = daily.iloc[:cut], daily.iloc[cut : cut + 28]
+        as_of = datetime.date.fromordinal(history.index.max())
+        found = forecast.category_demand_forecast(lines, as_of=as_of).toPandas()
+        found = found.pivot(index="forecast_date", columns="category_name", values="units_forecast")
+        assert len(found) == 28
+        error = (actual - found.iloc[0]).abs().sum().sum()
+        assert error < (actual - history.mean()).abs().sum().sum()
+        assert error < (actual - history.iloc[-28:].mean()).abs().sum().sum()
+    lines.unpersist()
