@@ -35,7 +35,7 @@ def pattern_numbers(text: bytes | None) -> np.ndarray:
 class FtrlLearner:
     """FTRL-proximal logistic regression over sets of feature numbers."""
 
-    def __init__(self, alpha: float = 2.0, beta: float = 1.0, l1: float = 6.0, l2: float = 0.1):
+    def __init__(self, alpha: float = 2.0, beta: float = 1.0, l1: float = 20.0, l2: float = 0.1):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z, self.n = np.zeros(1 << _BITS), np.zeros(1 << _BITS)
         self.bias_z = self.bias_n = 0.0
@@ -48,9 +48,9 @@ class FtrlLearner:
     def bias(self) -> float:
         return -self.bias_z / ((self.beta + np.sqrt(self.bias_n)) / self.alpha)
 
-    def learn(self, numbers: np.ndarray, label: int) -> None:
+    def learn(self, numbers: np.ndarray, label: int, importance: float = 1.0) -> None:
         weights, bias = self.weights(numbers), self.bias
-        slope = _chance(bias + weights.sum()) - label
+        slope = (_chance(bias + weights.sum()) - label) * importance
         grown = self.n[numbers] + slope * slope
         self.z[numbers] += slope - (np.sqrt(grown) - np.sqrt(self.n[numbers])) / self.alpha * weights
         self.n[numbers] = grown
@@ -71,6 +71,7 @@ def toxicity_model(
     label_column: str,
     max_rows: int = 12_000,
     steps: int = 36_000,
+    toxic_importance: float = 9.0,
 ):
     """A column function that gives the chance, 0 to 1, that a text is toxic.
 
@@ -78,8 +79,9 @@ def toxicity_model(
     for clean; null labels are left out and null texts count as empty. Beyond
     ``max_rows`` labels it uses those whose ids hash lowest, so that learning
     takes a bounded time and one task. It goes over the examples until it has
-    taken ``steps`` learning steps. Without any example every text gets one
-    half.
+    taken ``steps`` learning steps. A toxic example counts
+    ``toxic_importance`` times as much as a clean one, since there are few of
+    them. Without any example every text gets one half.
     """
     rows = labelled_sample(docs, labels, id_column, text_column, label_column, max_rows)
 
@@ -92,7 +94,8 @@ def toxicity_model(
         learner, order = FtrlLearner(), np.random.default_rng(0)
         for _ in range(-(-steps // max(1, len(examples)))):
             for i in order.permutation(len(examples)):
-                learner.learn(*examples[i])
+                numbers, label = examples[i]
+                learner.learn(numbers, label, toxic_importance if label else 1.0)
         weights = learner.weights()
         used = np.flatnonzero(weights)
         numbers = np.append(used, -1)  # -1 stands for the bias
