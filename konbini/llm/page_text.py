@@ -31,8 +31,9 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
-#: Elements whose content is never page text.
-_UNSEEN = frozenset("script style template noscript title svg iframe object select option textarea".split())
+#: Elements whose content is never page text: those that hold plain characters up to their end tag, and those that hold elements.
+_RAW = frozenset("script style title iframe textarea".split())
+_UNSEEN = frozenset("template noscript svg object select option".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike"
@@ -69,6 +70,7 @@ def parse_page(html: str) -> Page:
     open_tags, open_blocks = ["html"], [0]
     buffer: list[str] = []
     links = at = 0
+    unseen = 0  # the place in open_tags of the outermost unseen element, if one is open
 
     def flush() -> None:
         text = " ".join(unescape("".join(buffer)).split())
@@ -78,15 +80,18 @@ def parse_page(html: str) -> Page:
         buffer.clear()
 
     def add(text: str) -> None:
-        if text:
+        if text and not unseen:
             buffer.append(text)
             if links:
                 page.blocks[open_blocks[-1]].linked += len(text)
 
     def close(depth: int) -> None:
-        nonlocal links
+        nonlocal links, unseen
         while len(open_tags) > depth:
             tag = open_tags.pop()
+            if unseen:
+                unseen = unseen if len(open_tags) > unseen else 0
+                continue
             links -= tag == "a"
             if tag not in _INLINE:
                 flush()
@@ -101,11 +106,19 @@ def parse_page(html: str) -> Page:
         if ending:
             if tag in open_tags[1:]:
                 close(len(open_tags) - 1 - open_tags[::-1].index(tag))
-        elif tag in _UNSEEN:
+            continue
+        if open_tags[-1] == "option" and tag not in _INLINE:
+            close(len(open_tags) - 1)  # an option holds no blocks, and its end tag may be left out
+        if found[3].endswith("/") and (tag == "svg" or unseen and "svg" in open_tags):
+            continue
+        if tag in _RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
         elif tag in _VOID:
-            buffer.append(" " if tag in ("br", "hr") else "")
+            buffer.append(" " if tag in ("br", "hr") and not unseen else "")
+        elif unseen or tag in _UNSEEN:
+            unseen = unseen or len(open_tags)
+            open_tags.append(tag)
         else:
             if tag not in _INLINE:
                 ends = _ENDS.get(tag, set()) | {"p"}

@@ -91,6 +91,12 @@ _LINE = "Boats stayed in the harbour while the rain fell on the market."
         (f"<nav><a href=/>Home</a></nav><div><p>{_LINE}</p></div><form><p>Sign up</p></form>", _LINE),
         (f'<script>var t="</p>";</script><p>{_LINE}<!-- <p>no</p> -->', _LINE),
         ("<div>" * 300 + "deep", "deep"),
+        (f'<datalist id=d><option value="x"><option value="y">No</datalist><article><p>{_LINE}</p></article>', _LINE),
+        (f'<svg class="i" /><article><p>{_LINE}</p></article><svg><path d="M0"/></svg>', _LINE),
+        (f"<svg><title/><g><text>No</text></g></svg><article><p>{_LINE}</p></article><title>No</title>", _LINE),
+        (f"<div><select><optgroup><option>No<option>No</div><article><p>{_LINE}</p></article>", _LINE),
+        (f"<option>No<article><p>{_LINE}</p></article>", _LINE),
+        (f"<article><p>{_LINE}<template><p>No</p><a>No</template> x<object><b>No</b></object>y</p></article>", f"{_LINE} xy"),
     ],
 )
 def test_main_text(html, text):
