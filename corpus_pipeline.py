@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from konbini.llm.benchmark_overlap import benchmark_overlap
+from konbini.llm.lineage import settled
 from konbini.llm.secret_scan import redacted
 from konbini.llm.simhash import simhash_groups
 from konbini.llm.source_mix import source_mix, word_count
@@ -29,13 +30,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id.
+    """One row of each group of near-duplicates: that with the smallest id, or any if none has an id.
 
-    Documents without an id are kept, and rows that repeat an id stay or go
-    together.
+    Ids may repeat or be missing, so the rows are numbered first. The numbers
+    are written, as they could differ when computed again.
     """
-    groups = simhash_groups(docs, "doc_id", "text", shingle_words=3)
-    return docs.join(groups.where("id <> component").select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    rows = settled(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash_groups(rows.withColumn("_place", place), "_place", "text", shingle_words=3)
+    return rows.join(groups.where("id._row <> component._row").select("id._row"), "_row", "left_anti").drop("_row")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -81,6 +81,17 @@ def test_url_verdicts(spark):
     }
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    # Made-up documents, some delivered twice or without an id.
+    texts = [f"{name} one two three four five six seven eight nine ten" for name in ("first", "second", "third", "fourth")]
+    rows = [(5, texts[0]), (4, texts[0]), (4, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1])]
+    rows += [(7, texts[2]), (7, texts[2]), (7, texts[3]), (8, None), (None, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    want = [(4, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, None)]
+    assert found.columns == docs.columns and sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
+
+
 def test_pipeline_stages_on_odd_tables(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     before = docs.count()
