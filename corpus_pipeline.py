@@ -18,8 +18,10 @@ from konbini.llm.source_mix import source_mix, word_count
 from konbini.llm.toxicity import toxicity_model
 from konbini.sources.workspace import fresh_folder, save_table
 
-#: A found benchmark passage of so many words makes a document unfit; shorter benchmark items are too common to tell.
+#: A benchmark passage of so many words makes a document unfit, and so does a whole item that is shorter.
 LEAK_WORDS = 10
+#: Items of fewer words are not looked for: clean documents share passages of up to four words with benchmarks.
+LEAST_ITEM_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,10 +44,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a passage of ``LEAK_WORDS`` or more words from a benchmark item."""
+    """Documents that hold neither ``LEAK_WORDS`` words in a row from a benchmark item nor a whole shorter item.
+
+    Items of fewer than ``LEAST_ITEM_WORDS`` words don't count.
+    """
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    overlap = benchmark_overlap(benchmark, "item_id", "text", window=LEAK_WORDS)
-    return docs.where(~F.exists(overlap(F.col("text"))["passages"], lambda p: p["words"] >= LEAK_WORDS))
+    overlap = benchmark_overlap(benchmark, "item_id", "text", window=LEAK_WORDS, least_words=LEAST_ITEM_WORDS)
+    return docs.where(overlap(F.col("text"))["n_hit"] == 0)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

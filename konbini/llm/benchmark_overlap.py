@@ -83,6 +83,7 @@ def benchmark_overlap(
     window: int = 10,
     part_words: int = 200_000,
     max_words: int = 50_000_000,
+    least_words: int = 1,
 ):
     """A column function that reports how a text overlaps with ``benchmark``.
 
@@ -90,7 +91,8 @@ def benchmark_overlap(
     (words inside any found window), ``items`` (ids, as text, of the items
     with a found window) and ``passages`` (code-point ranges in the original
     text, end exclusive, and their words). An item of fewer than ``window`` words is one
-    window; null texts and items have no words.
+    window, and one of fewer than ``least_words`` is left out; null texts and
+    items have no words.
 
     The items are sent to every executor, so their number of words is
     checked first: beyond ``max_words`` a ``ValueError`` asks for the
@@ -107,6 +109,8 @@ def benchmark_overlap(
     parts: list[list[tuple[str, bytes]]] = [[]]
     filled = 0
     for item, text in items.orderBy("item", "text").collect():
+        if len(normal_words(bytes(text))) < least_words:
+            continue
         if filled > part_words:
             parts.append([])
             filled = 0

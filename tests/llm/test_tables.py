@@ -92,6 +92,18 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert found.columns == docs.columns and sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, want))
 
 
+def test_documents_with_whole_short_benchmark_items_go(spark, tmp_path):
+    # Made-up benchmark items and documents.
+    long = "a b c d e f g h i j k l"
+    items = [(1, "Which river runs through Vienna?"), (2, "in the end it"), (3, long), (4, None), (5, "was all the same")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "Quiz: which river runs through vienna"), (2, "which river runs through Graz"), (3, "In the end it was all the same to us")]
+    rows += [(4, f"x {long[4:]} y"), (5, f"x {long[:17]} y"), (6, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(r["doc_id"] for r in found.collect()) == [2, 3, 5, 6, 7]
+
+
 def test_pipeline_stages_on_odd_tables(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet")
     before = docs.count()
