@@ -45,12 +45,13 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
 def host_links(pages: DataFrame, host_column: str, html_column: str) -> DataFrame:
     """``(source, target, weight)`` between different hosts.
 
-    The weight counts the absolute links in the pages. A host and the domain
-    right above it are linked both ways once, as they share an owner.
+    The weight counts the links in the pages that name a host, with a scheme
+    or as ``//host``. A host and the domain right above it are linked both
+    ways once, as they share an owner.
     """
-    linked = F.regexp_extract_all(html_column, F.lit(r"""(?i)\shref\s*=\s*["']?\s*([a-z]+://[^/?#"'\s>]+)"""), F.lit(1))
+    linked = F.regexp_extract_all(html_column, F.lit(r"""(?i)\shref\s*=\s*["']?\s*(?:[a-z]+:)?(//[^/?#"'\s>]+)"""), F.lit(1))
     links = pages.select(F.col(host_column).alias("source"), F.explode(linked).alias("url"))
-    links = links.select("source", url_host(F.col("url")).alias("target")).groupBy("source", "target").count()
+    links = links.select("source", url_host(F.concat(F.lit(":"), "url")).alias("target")).groupBy("source", "target").count()
     hosts = pages.select(F.col(host_column).alias("source")).distinct()
     above = hosts.select("source", F.regexp_extract("source", r"^[^.]+\.([^.]+\..+)$", 1).alias("target"))
     below = above.select(F.col("target").alias("source"), F.col("source").alias("target"))

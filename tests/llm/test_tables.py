@@ -67,6 +67,8 @@ def test_url_verdicts(spark):
         (4, None, ""),
         (5, "http://bad.net/ok/1", ""),
         (6, "http://notbad.net/", ""),
+        (7, "http://short.to/", "<a href=//A.bad.net/y>x</a>"),
+        (8, "http://inside.to/", '<a href="/x//a.bad.net/y">x</a>'),
     ]
     pages = spark.createDataFrame(rows, "id int, url string, html string").withColumn("host", F.lit("clash"))
     rules = [("bad.net/", "block"), ("bad.net/ok/", "allow")]
@@ -78,6 +80,8 @@ def test_url_verdicts(spark):
         4: ("", "", None, "allow"),
         5: ("bad.net", "/ok/1", "bad.net/ok/", "allow"),
         6: ("notbad.net", "/", None, "allow"),
+        7: ("short.to", "/", None, "block"),
+        8: ("inside.to", "/", None, "allow"),
     }
 
 
