@@ -389,7 +389,8 @@ def new_item_first_weeks(lines: DataFrame, category: str = NEW_ITEM, days: int =
     A few lines carry dates long before a product was sold. The launch is
     therefore the first sale date whose next ``days`` days sell at least a
     tenth of what such a period sells on average over the product's sale
-    dates; ``earlier_units`` has the units dated before it. Dates are
+    dates, or the first sale date if there is none, as for a product with
+    returns only; ``earlier_units`` has the units dated before it. Dates are
     calendar dates built from the text fields (padded or not); lines whose
     fields do not form a date are left out.
     """
@@ -398,7 +399,8 @@ def new_item_first_weeks(lines: DataFrame, category: str = NEW_ITEM, days: int =
     ahead = Window.partitionBy("item_name").orderBy(F.unix_date("date")).rangeBetween(0, days - 1)
     periods = daily.withColumn("_next", F.sum("units").over(ahead))
     periods = periods.withColumn("_usual", F.avg("_next").over(Window.partitionBy("item_name")))
-    launch = periods.filter(F.col("_next") >= 0.1 * F.col("_usual")).groupBy("item_name").agg(F.min("date").alias("first_sale_date"))
+    fitting = F.when(F.col("_next") >= 0.1 * F.col("_usual"), F.col("date"))
+    launch = periods.groupBy("item_name").agg(F.coalesce(F.min(fitting), F.min("date")).alias("first_sale_date"))
     per_receipt = (
         dated.join(launch, "item_name")
         .withColumn("_day", F.datediff("date", "first_sale_date"))

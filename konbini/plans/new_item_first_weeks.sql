@@ -12,8 +12,8 @@ WITH d AS (
 ), usual AS (
   SELECT item_name, avg(next_units) AS usual_units FROM periods GROUP BY 1
 ), f AS (
-  SELECT item_name, min(date) AS first_sale_date
-  FROM periods JOIN usual USING (item_name) WHERE next_units >= 0.1 * usual_units GROUP BY 1
+  SELECT item_name, coalesce(min(date) FILTER (next_units >= 0.1 * usual_units), min(date)) AS first_sale_date
+  FROM periods JOIN usual USING (item_name) GROUP BY 1
 )
 SELECT d.item_name, f.first_sale_date,
   CAST(coalesce(sum(quantity) FILTER (d.date >= f.first_sale_date), 0) AS BIGINT) AS units,

@@ -24,3 +24,10 @@ def test_a_stray_early_date_does_not_move_the_launch(spark):
     rows = [tuple(r) for r in new_item_first_weeks(_lines(spark, sales)).collect()]
     # Units of the 28 days from each date: 1, 30, 55 and 40, on average 31.5; the first is below a tenth of that.
     assert rows == [("プリン", datetime.date(2013, 3, 1), 30, 2, 1)]
+
+
+def test_a_product_with_returns_only_keeps_its_row(spark):
+    # Made-up returns: no period reaches a tenth of the negative mean.
+    sales = [("r1", "プリン", "2013-03-01", -1), ("r2", "プリン", "2013-03-05", -1)]
+    rows = [tuple(r) for r in new_item_first_weeks(_lines(spark, sales)).collect()]
+    assert rows == [("プリン", datetime.date(2013, 3, 1), -2, 2, 0)]
