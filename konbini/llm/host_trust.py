@@ -64,12 +64,14 @@ def host_links(pages: DataFrame, host_column: str, html_column: str) -> DataFram
     )
 
 
-def host_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int = 12) -> DataFrame:
+def host_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``(host, trust, distrust)`` for the hosts that either reaches.
 
     ``seeds(host, trust, distrust)`` has the mass that starts at each host,
     ``links(source, target, weight)`` where it goes: trust forwards, distrust
-    backwards, split by weight. Each step passes ``damping`` of it on.
+    backwards, split by weight. Each step passes ``damping`` of it on, until
+    no host gets more than ``tolerance`` of its mass from the last step. A
+    host just reached has all its mass from there, so every host is reached.
     """
     ways = links.select(F.lit("trust").alias("kind"), "source", "target", "weight").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "weight")
@@ -81,16 +83,15 @@ def host_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, steps:
         .where("mass > 0")
         .withColumn("mass", F.col("mass") * (1 - damping))
     )
-    ranks = start
-    for step in range(1, steps + 1):
-        passed = (
-            ranks.withColumnRenamed("host", "source")
-            .join(ways, ["kind", "source"])
-            .select(F.col("target").alias("host"), "kind", (F.col("mass") * F.col("share") * damping).alias("mass"))
-        )
-        ranks = start.unionByName(passed).groupBy("host", "kind").agg(F.sum("mass").alias("mass"))
-        if step % _STEPS_KEPT == 0:
-            ranks = settled(ranks)
+    ranks = start.withColumn("moved", F.col("mass"))
+    while not ranks.where(F.col("moved") > tolerance * F.col("mass")).isEmpty():
+        for _ in range(_STEPS_KEPT):
+            parts = [(F.col(part) * F.col("share") * damping).alias(part) for part in ("mass", "moved")]
+            passed = ranks.withColumnRenamed("host", "source").join(ways, ["kind", "source"])
+            passed = passed.select(F.col("target").alias("host"), "kind", *parts)
+            ranks = start.withColumn("moved", F.lit(0.0)).unionByName(passed)
+            ranks = ranks.groupBy("host", "kind").agg(F.sum("mass").alias("mass"), F.sum("moved").alias("moved"))
+        ranks = settled(ranks)
 
     def mass(kind: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("mass"))), F.lit(0.0)).alias(kind)

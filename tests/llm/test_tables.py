@@ -59,6 +59,13 @@ def test_host_trust_follows_links_and_distrust_goes_back(spark):
     assert found == {"good": (True, False), "friend": (True, False), "bad": (False, True), "farm": (False, True)}
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(20)], "source string, target string, weight long")
+    seeds = spark.createDataFrame([("h20", 0.0, 1.0)], "host string, trust double, distrust double")
+    found = {r["host"]: r["distrust"] for r in host_trust(links, seeds).collect()}
+    assert len(found) == 21 and abs(found["h0"] - 0.15 * 0.85**20) < 1e-12
+
+
 def test_url_verdicts(spark):
     rows = [
         (1, "http://A.Bad.net/x?q", ""),
