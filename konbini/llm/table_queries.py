@@ -1,7 +1,8 @@
 """The operations applied to whole tables, with production parameters.
 
-Every function takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
-Parquet tables, and returns one row per row of the table it works on.
+Every ``run_`` function takes ``(spark, tables_dir)``, where ``tables_dir``
+holds the Parquet tables; the others take the documents themselves. All return
+one row per row of the table they work on.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from konbini.llm.benchmark_overlap import benchmark_overlap
+from konbini.llm.exact_copies import exact_copies
 from konbini.llm.host_trust import url_verdicts
+from konbini.llm.merkle_manifest import folded_root, merkle_manifest, row_digest
 from konbini.llm.page_text import main_text
 from konbini.llm.quality_trees import quality_model
 from konbini.llm.secret_scan import SECRET_RULES, secret_spans
@@ -19,6 +22,7 @@ from konbini.llm.source_mix import source_mix, word_count
 from konbini.llm.toxicity import toxicity_model
 from konbini.llm.vector_links import vector_links
 from konbini.llm.warc_archive import archived_records, write_archive
+from konbini.llm.word_runs import word_runs
 from konbini.sources.workspace import fresh_folder
 
 #: Hosts and path starts with a known verdict.
@@ -142,3 +146,48 @@ def run_page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether to allow or block every page, by its url and the trust in its host."""
     pages = _table(spark, tables_dir, "pages")
     return url_verdicts(pages, "page_id", "url", "html", URL_RULES).withColumnRenamed("id", "page_id")
+
+
+def run_document_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of identical texts of every document, and whether it is the one to keep."""
+    copies = exact_copies(_table(spark, tables_dir, "documents"), "doc_id", "text")
+    return copies.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("sha256").alias("text_sha256"))
+
+
+def document_word_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs of words every document has, its longest one, and digests of all runs and of the text without repeats.
+
+    Of equally long runs the first counts, then that of the smallest period.
+    """
+    found = docs.select("doc_id", word_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    top = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("top.col2")).alias("start"),
+        "top.length",
+        (-F.col("top.col3")).alias("period"),
+        F.floor(1000 * F.col("top.length") / -F.col("top.col3")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_manifest_check(docs: DataFrame, n_chars_now: Column) -> DataFrame:
+    """A Merkle manifest of the documents by language, and whether each one still belongs to it with ``n_chars_now``."""
+
+    def digest(n_chars: Column) -> Column:
+        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), digest(n_chars_now).alias("leaf_now"))
+    manifest = merkle_manifest(rows, "lang", "doc_id", F.col("leaf"))
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    return manifest.select(
+        "row.doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        folded_root(F.col("row.leaf_now"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
