@@ -81,8 +81,9 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     counts = _segment_counts(F.col("fp"))
     steps = [counts] + [counts + F.lit(sign * (1 << 3 * i)) for i in range(_SEGMENTS) for sign in (1, -1)]
     grid = prints.select("fp", F.explode(F.array(*steps)).alias("point"))
-    shared = grid.groupBy("point").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
-    close = settled(grid.join(shared.select("point"), "point", "left_semi").select("fp").distinct())
+    # Few points are shared. Written first, they show their size, and the grid need not be shuffled again to meet them.
+    shared = settled(grid.groupBy("point").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high").select("point"))
+    close = settled(grid.join(shared, "point", "left_semi").select("fp").distinct())
 
     flips = [F.col("fp")] + [F.col("fp").bitwiseXOR(F.shiftleft(F.lit(1).cast("bigint"), i)) for i in range(64)]
     near = close.select("fp", F.explode(F.array(*flips)).alias("point"))

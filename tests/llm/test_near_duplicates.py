@@ -5,7 +5,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from konbini.llm import components
 from konbini.llm.components import connected_components
+from konbini.llm.lineage import settled
 from konbini.llm.simhash import fingerprint_links, simhash_groups, text_fingerprint
 from konbini.llm.vector_links import _BlockJoin, vector_links
 
@@ -27,6 +29,15 @@ def test_components_of_chains_stars_and_loops(spark):
     assert {r["node"]: r["component"] for r in found} == want and len(found) == len(want)
 
 
+def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "settled", lambda df: written.append(1) or settled(df))
+    chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected_components(chain)
+    assert found.where("component = 0").count() == found.count() == 1001
+    assert (len(written) - 3) / 3 <= 15  # each pass writes three tables, all passes together three more
+
+
 def test_fingerprint_counts_shingles_with_repeats():
     text = "A b  c\tA b c a"
     words = text.lower().split()
