@@ -1,6 +1,6 @@
 """How demand answers to prices, from a year of priced sales.
 
-Both queries start from sums per product and week, which Spark combines
+All queries start from sums per product and week, which Spark combines
 before its shuffle; what follows works on one row per product and week. Weeks
 run Monday to Sunday. Equal rows are separate sales and returns subtract.
 """
@@ -124,6 +124,39 @@ def category_price_elasticity(sales: DataFrame, min_pairs: int = 3, min_spread:
     )
 
 
+def sale_price_as_of(sales: DataFrame) -> DataFrame:
+    """Every sale with its product's regular price that day, and since when it has held.
+
+    A week sets a product's price if one unit price stands on at least two of
+    its rows and on more than half of them; markdowns and typing errors don't.
+    The price holds from that Monday until another week sets one. A week that
+    sets the same price again doesn't count as a change. Both columns are NULL
+    before the first set price.
+
+    The price in force is worked out once per product and week. A sale then
+    finds it by its own week, an equality join instead of one over date ranges.
+    """
+    per_price = sales.groupBy(*PRODUCT, _week().alias("week"), "unit_price").agg(F.count(F.lit(1)).alias("rows"))
+    top = F.max(F.struct("rows", "unit_price"))
+    regular = (F.col("top.rows") >= 2) & (2 * F.col("top.rows") > F.col("all_rows"))
+    weekly = (
+        per_price.groupBy(*PRODUCT, "week")
+        .agg(top.alias("top"), F.sum("rows").alias("all_rows"))
+        .select(*PRODUCT, "week", F.when(regular, F.col("top.unit_price")).alias("set_price"))
+    )
+    by_week = Window.partitionBy(*PRODUCT).orderBy("week")
+    before = F.last("set_price", ignorenulls=True).over(by_week.rowsBetween(Window.unboundedPreceding, -1))
+    changed = F.col("set_price").isNotNull() & ~F.col("set_price").eqNullSafe(before)
+    until_now = by_week.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_force = weekly.withColumn("changed_week", F.when(changed, F.col("week"))).select(
+        *PRODUCT,
+        "week",
+        F.last("set_price", ignorenulls=True).over(until_now).alias("price_in_force"),
+        F.last("changed_week", ignorenulls=True).over(until_now).alias("in_force_since"),
+    )
+    return sales.withColumn("week", _week()).join(in_force, [*PRODUCT, "week"]).select(*sales.columns, "price_in_force", "in_force_since")
+
+
 def run_price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The effect of every lasting price change in ``tables_dir``."""
     return price_change_effect(read_priced_sales(spark, tables_dir))
@@ -132,3 +165,8 @@ def run_price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_category_price_elasticity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price elasticity of every category in ``tables_dir``."""
     return category_price_elasticity(read_priced_sales(spark, tables_dir))
+
+
+def run_sale_price_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The regular price in force at every sale in ``tables_dir``."""
+    return sale_price_as_of(read_priced_sales(spark, tables_dir))

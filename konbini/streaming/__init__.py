@@ -1,8 +1,9 @@
-"""Structured Streaming: continuous ingest of delivered POS files and
-reports kept current as the files arrive."""
+"""Structured Streaming: continuous ingest of delivered POS files, reports
+kept current as the files arrive, and alerts for stores that fall silent."""
 
 from konbini.streaming.drops import load_batch, read_curated, read_quarantine, start_ingest
 from konbini.streaming.reports import STREAM_REPORTS, LiveReport, current_report
+from konbini.streaming.silence import read_silence_alerts, start_silence_alerts
 
 __all__ = [
     "STREAM_REPORTS",
@@ -11,5 +12,7 @@ __all__ = [
     "load_batch",
     "read_curated",
     "read_quarantine",
+    "read_silence_alerts",
     "start_ingest",
+    "start_silence_alerts",
 ]
