@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from konbini.llm.words import normal_words
 
 #: Words are runs of ASCII letters and digits and of any characters beyond ASCII; A to Z count as a to z.
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: So many benchmark words take about 0.8 GB in each Python worker.
+MAX_WORDS = 1_000_000
 _RESULT = "struct<n_words:bigint,n_hit:bigint,items:array<string>,passages:array<struct<start:bigint,end:bigint,words:bigint>>>"
 
 
@@ -62,14 +65,10 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def _overlap(text: bytes | None, matchers) -> dict:
-    words, items, ranges = normal_words(text), set(), []
-    for matcher in matchers:
-        names, found = matcher.hits(words)
-        items |= names
-        ranges += found
-    ranges = merged(ranges)
-    passages = []
+def _overlap(text: bytes | None, matcher: ItemMatcher) -> dict:
+    words, passages = normal_words(text), []
+    items, found = matcher.hits(words)
+    ranges = merged(found)
     if ranges:
         places = [m.span() for m in _WORD.finditer(text.lower().decode())]
         passages = [{"start": places[a][0], "end": places[b - 1][1], "words": b - a} for a, b in ranges]
@@ -81,8 +80,7 @@ def benchmark_overlap(
     id_column: str,
     text_column: str,
     window: int = 10,
-    part_words: int = 200_000,
-    max_words: int = 50_000_000,
+    max_words: int = MAX_WORDS,
     least_words: int = 1,
 ):
     """A column function that reports how a text overlaps with ``benchmark``.
@@ -94,39 +92,23 @@ def benchmark_overlap(
     window, and one of fewer than ``least_words`` is left out; null texts and
     items have no words.
 
-    The items are sent to every executor, so their number of words is
-    checked first: beyond ``max_words`` a ``ValueError`` asks for the
-    benchmark to be passed in parts. Beyond ``part_words`` the automaton is
-    built and used part by part, which keeps its memory bounded.
+    The items are sent to every executor, and each Python worker builds the
+    automaton once and keeps it. So their number of words is checked first:
+    beyond ``max_words`` a ``ValueError`` asks for the benchmark in parts.
     """
     items = benchmark.where(F.col(text_column).isNotNull()).select(
         F.col(id_column).cast("string").alias("item"), F.encode(text_column, "UTF-8").alias("text")
     )
-    # A word and its separator take two bytes at least.
-    size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // 2
+    size = items.agg(F.coalesce(F.sum(F.regexp_count(F.lower(F.col("text").cast("string")), F.lit(_WORD.pattern))), F.lit(0))).first()[0]
     if size > max_words:
-        raise ValueError(f"the benchmark may hold {size} words, over max_words={max_words}; pass it in parts")
-    parts: list[list[tuple[str, bytes]]] = [[]]
-    filled = 0
-    for item, text in items.orderBy("item", "text").collect():
-        if len(normal_words(bytes(text))) < least_words:
-            continue
-        if filled > part_words:
-            parts.append([])
-            filled = 0
-        parts[-1].append((item or "", bytes(text)))
-        filled += len(text) // 2
-    context = benchmark.sparkSession.sparkContext
-    shared = [context.broadcast(part) for part in parts]
+        raise ValueError(f"the benchmark holds {size} words, over max_words={max_words}; pass it in parts")
+    rows = [(item or "", bytes(text)) for item, text in items.orderBy("item", "text").collect()]
+    shared = benchmark.sparkSession.sparkContext.broadcast([row for row in rows if len(normal_words(row[1])) >= least_words])
 
     @F.arrow_udf(_RESULT)
     def overlap(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        if len(shared) == 1:
-            matcher = _only_matcher(shared[0], window)
-            rows = [_overlap(text, [matcher]) for text in values]
-        else:
-            rows = _overlap_in_parts(values, shared, window)
+        matcher = _matcher(shared, window)
+        rows = [_overlap(text.as_py(), matcher) for text in texts]
         passage = pa.struct({"start": pa.int64(), "end": pa.int64(), "words": pa.int64()})
         fields = {"n_words": pa.int64(), "n_hit": pa.int64(), "items": pa.list_(pa.string())}
         return pa.array(rows, pa.struct(fields | {"passages": pa.list_(passage)}))
@@ -138,27 +120,5 @@ def benchmark_overlap(
 
 
 @lru_cache(maxsize=1)
-def _only_matcher(part, window: int) -> ItemMatcher:
-    return ItemMatcher(part.value, window)
-
-
-class _Found:
-    """What earlier parts found in one text, offered like a matcher."""
-
-    def __init__(self):
-        self.items: set[str] = set()
-        self.ranges: list[tuple[int, int]] = []
-
-    def hits(self, _words):
-        return self.items, self.ranges
-
-
-def _overlap_in_parts(texts: list[bytes | None], parts, window: int) -> list[dict]:
-    found = [_Found() for _ in texts]
-    for part in parts:
-        matcher = ItemMatcher(part.value, window)
-        for text, so_far in zip(texts, found):
-            items, ranges = matcher.hits(normal_words(text))
-            so_far.items |= items
-            so_far.ranges = merged(so_far.ranges + ranges)
-    return [_overlap(text, [so_far]) for text, so_far in zip(texts, found)]
+def _matcher(shared: Broadcast, window: int) -> ItemMatcher:
+    return ItemMatcher(shared.value, window)

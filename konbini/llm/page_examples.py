@@ -16,7 +16,8 @@ _SHORT = "The harbour in winter"
 _MAIN = (
     ("article",), ("main", "article"), ("main",), ('div class="content"',), ('div id="main-content"', "article"),
     ('div class="post-body"',), ('section class="entry-content"',), ('div class="wrapper"', 'div class="article-text"'),
-    ("div", "div"), ("div",), ("div", "article"), ("div", "div", "div"), ("div", "section", "div"), ('div class="container"', 'main role="main"', "section"), ('div class="story"',), (),
+    ("div", "div"), ("div",), ("div", "article"), ("div", "div", "div"), ("div", "section", "div"), ('div id="page"',), ('div class="site-main"',), ('div class="plum"',), ('div class="x7"', "div"), ('section id="quay"',),
+    ('div class="container"', 'main role="main"', "section"), ('div class="story"',), (),
 )
 
 #: Elements that hold boilerplate: menus, headers, footers, sidebars, notices, adverts, forms, reader comments.
@@ -52,13 +53,18 @@ def _inside(tags: tuple[str, ...], content: str) -> str:
 
 
 def labelled_pages() -> list[str]:
-    """Pages with every kind of boilerplate before, within and after every kind of main text."""
+    """Pages with every kind of boilerplate before, within and after every kind of main text.
+
+    On every eighth page one of them is longer than the main text, as reader comments often are.
+    """
     pages, others, fillings = [], cycle(_OTHER), cycle(_FILLINGS)
     for turn in range(4):
         for main in _MAIN:
             before, within, after = (
-                "".join(_inside((tag,), next(fillings)) for tag in islice(others, n)) for n in (3, turn % 2, 3)
+                "".join(_inside((tag,), next(fillings)) for tag in islice(others, n)) for n in (3, 1, 3)
             )
+            if len(pages) % 8 == 7:
+                after += _inside((next(others),), next(fillings) * 12)
             text = [f"<{tag} {LABEL}>{words}</{tag}>" for tag, words in _BLOCKS[: 5 + 3 * (turn % 4)]]
             text.insert(len(text) // 2, within)
             pages.append(f"<html><body>{before}{_inside(main, ''.join(text))}{after}</body></html>")

@@ -2,8 +2,9 @@
 
 Every block element of a page is either part of the main text (or holds a
 part of it) or boilerplate. The model has a potential for each parent and
-child, and one for what an element looks like: its tag, words in its class,
-id and role, its share of linked text and its amount of text. Sum-product
+child, and one for what an element looks like: its tag, known words in its
+class, id and role, how much of its text is linked, and whether it holds most
+of the page's text. Names that the model has never seen count for nothing. Sum-product
 messages go up the tree and down again, which gives the exact chance of each
 element. Text in elements that are likelier main text is kept.
 
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 
 from konbini.llm.page_examples import LABEL, labelled_pages
 
+#: A comment, a declaration or a tag. Quotes count only behind an equals sign, and what is never closed runs to the end
+#: of the page, so no part of a page is read twice.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+)>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)""", re.DOTALL
 )
 _ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -41,6 +44,8 @@ _INLINE = frozenset(
 )
 #: What an open element ends before a new one of these tags begins.
 _ENDS = {tag: {tag} for tag in ("li", "tr", "p")} | {t: {"td", "th"} for t in ("td", "th")} | {t: {"dt", "dd"} for t in ("dt", "dd")}
+#: Elements that stand for anything; only their names and what they hold say more.
+_PLAIN = frozenset("div section".split())
 _HOLDS = frozenset("table ul ol dl td th body article section div main aside nav footer header form blockquote".split())
 
 
@@ -70,6 +75,7 @@ def parse_page(html: str) -> Page:
     open_tags, open_blocks = ["html"], [0]
     buffer: list[str] = []
     links = at = 0
+    open_count: Counter[str] = Counter()
     unseen = 0  # the place in open_tags of the outermost unseen element, if one is open
 
     def flush() -> None:
@@ -89,6 +95,7 @@ def parse_page(html: str) -> Page:
         nonlocal links, unseen
         while len(open_tags) > depth:
             tag = open_tags.pop()
+            open_count[tag] -= 1
             if unseen:
                 unseen = unseen if len(open_tags) > unseen else 0
                 continue
@@ -104,8 +111,11 @@ def parse_page(html: str) -> Page:
         if not tag:
             continue
         if ending:
-            if tag in open_tags[1:]:
-                close(len(open_tags) - 1 - open_tags[::-1].index(tag))
+            if open_count[tag]:
+                depth = len(open_tags) - 1
+                while open_tags[depth] != tag:
+                    depth -= 1
+                close(depth)
             continue
         if open_tags[-1] == "option" and tag not in _INLINE:
             close(len(open_tags) - 1)  # an option holds no blocks, and its end tag may be left out
@@ -119,6 +129,7 @@ def parse_page(html: str) -> Page:
         elif unseen or tag in _UNSEEN:
             unseen = unseen or len(open_tags)
             open_tags.append(tag)
+            open_count[tag] += 1
         else:
             if tag not in _INLINE:
                 ends = _ENDS.get(tag, set()) | {"p"}
@@ -135,6 +146,7 @@ def parse_page(html: str) -> Page:
                 open_blocks.append(len(page.blocks) - 1)
             links += tag == "a"
             open_tags.append(tag)
+            open_count[tag] += 1
     add(html[at:])
     close(0)
     return page
@@ -149,11 +161,20 @@ def _looks(blocks: list[Block]) -> list[list[str]]:
     for i in range(len(blocks) - 1, 0, -1):
         chars[blocks[i].parent] += chars[i]
         linked[blocks[i].parent] += linked[i]
-    again = [alone and not b.hints and b.tag == blocks[b.parent].tag for alone, b in zip(_alone(blocks), blocks)]
-    return [
-        [] if again[i] else [f"tag {b.tag}" + " named" * bool(b.hints), f"links {min(3, 4 * linked[i] // max(1, chars[i]))}", *(f"name {w}" for w in b.hints)]
-        for i, b in enumerate(blocks)
-    ]
+    looks, holders = [], {b.parent for b in blocks}
+    for i, (place, block) in enumerate(zip(_places(blocks), blocks)):
+        if place == ALONE and not block.hints and block.tag == blocks[block.parent].tag:
+            looks.append([])
+            continue
+        look = [f"links {min(3, 4 * linked[i] // max(1, chars[i]))}", *(f"name {w}" for w in block.hints)]
+        if block.tag not in _PLAIN:
+            look.append(f"tag {block.tag}")
+        if place == OUTER and i in holders:
+            look.append("most text" if 2 * chars[i] >= chars[block.parent] else "less text")
+        elif place == OUTER:
+            look.append(f"outer {block.tag}")
+        looks.append(look)
+    return looks
 
 
 def _scaled(off: float, on: float) -> tuple[float, float]:
@@ -161,33 +182,41 @@ def _scaled(off: float, on: float) -> tuple[float, float]:
     return (off / total, on / total) if total else (0.5, 0.5)
 
 
-def _alone(blocks: list[Block]) -> list[bool]:
-    """Whether each block is all that its parent holds."""
+#: Where a block stands: as all that its parent holds, among the parts that make up the page, or within one of them.
+ALONE, OUTER, INNER = range(3)
+
+
+def _places(blocks: list[Block]) -> list[int]:
     children = Counter(b.parent for b in blocks)
-    return [b.parent >= 0 and children[b.parent] == 1 and not blocks[b.parent].chars for b in blocks]
+    places, frames = [], []  # frames tells which blocks hold the whole page
+    for b in blocks:
+        alone = b.parent < 0 or (children[b.parent] == 1 and not blocks[b.parent].chars)
+        frames.append(b.tag == "body" or b.parent < 0 or (alone and frames[b.parent]))
+        places.append(ALONE if alone else OUTER if frames[b.parent] else INNER)
+    return places
 
 
 class PageModel:
     """Potentials counted on labelled pages. States: 0 boilerplate, 1 main text.
 
-    ``moves[alone][parent][child]`` is the chance of a child's state, with a
-    potential of its own for a child that is all that its parent holds.
+    ``moves[place][parent][child]`` is the chance of a child's state by where
+    the child stands.
     ``looks`` has the log odds of main text by look.
     """
 
     def __init__(self, pages: list[str], smoothing: float = 0.5):
         seen = (Counter(), Counter())
-        moves = [[[smoothing / 50] * 2 for _ in range(2)] for _ in range(2)]
+        moves = [[[smoothing / 50] * 2 for _ in range(2)] for _ in range(3)]
         for html in pages:
             blocks = parse_page(html).blocks
-            alone = _alone(blocks)
+            places = _places(blocks)
             state = [int(b.labelled) for b in blocks]
             for i in range(len(blocks) - 1, 0, -1):
                 state[blocks[i].parent] |= state[i]
             for i, looks in enumerate(_looks(blocks)):
                 seen[state[i]].update([*looks, ""])  # "" counts the blocks
                 if i:
-                    moves[alone[i]][state[blocks[i].parent]][state[i]] += 1
+                    moves[places[i]][state[blocks[i].parent]][state[i]] += 1
         self.moves = [[[n / sum(row) for n in row] for row in kind] for kind in moves]
 
         def chance(state: int, look: str) -> float:
@@ -197,7 +226,7 @@ class PageModel:
 
     def chances(self, blocks: list[Block]) -> list[float]:
         """The chance of every block to be main text or to hold some."""
-        n, moves = len(blocks), [self.moves[alone] for alone in _alone(blocks)]
+        n, moves = len(blocks), [self.moves[place] for place in _places(blocks)]
         odds = [sum(self.looks.get(x, 0.0) for x in looks) for looks in _looks(blocks)]
         # What a block and all inside it say about its state, and what it tells its parent.
         below, sent = [_scaled(1.0, exp(max(-30.0, min(30.0, x)))) for x in odds], [(1.0, 1.0)] * n

@@ -52,6 +52,7 @@ class SecretScanner:
         patterns = [(r.pattern, r.ignore_case) for r in rules]
         self.rules = rules
         self.together = compile_rules(patterns)
+        self.alone = [compile_rules([p]) for p in patterns]
         self.forwards = [compile_rules([p], anywhere=False) for p in patterns]
         self.backwards = [compile_rules([p], anywhere=False, backwards=True) for p in patterns]
 
@@ -59,15 +60,24 @@ class SecretScanner:
         """``(start, end, rule number)`` of the secrets in ``data``, by start."""
         moves, accepting, endings = self.together.moves, self.together.accepting, self.together.rules
         state, searched, found = self.together.start, [0] * len(self.rules), []
+        resumed: dict[int, tuple[int, int]] = {}  # the state and place of rules that are followed by themselves
         for at, code in enumerate(data.translate(self.together.classes)):
             state = moves[state + code]
             if state >= accepting:
                 for rule in endings[state]:
                     if at < searched[rule]:
                         continue
+                    if rule in resumed:
+                        resumed[rule] = (_moved(self.alone[rule], *resumed[rule], data, at + 1), at + 1)
+                        if resumed[rule][0] < self.alone[rule].accepting:
+                            continue
                     length = _longest(self.backwards[rule], data[searched[rule] : at + 1][::-1])
-                    if not length:  # it began inside the match before
+                    if not length:
+                        # It began inside the match before. Until the next one the rule is followed from that match's end,
+                        # so that a long text isn't searched backwards again and again.
+                        resumed[rule] = (_moved(self.alone[rule], self.alone[rule].start, searched[rule], data, at + 1), at + 1)
                         continue
+                    resumed.pop(rule, None)
                     start = at + 1 - length
                     end = start + _longest(self.forwards[rule], data, start)
                     searched[rule] = end
@@ -86,6 +96,13 @@ class SecretScanner:
         return out
 
 
+def _moved(automaton: Automaton, state: int, start: int, data: bytes, end: int) -> int:
+    """The state that ``data[start:end]`` leads to from ``state``."""
+    for byte in data[start:end]:
+        state = automaton.moves[state + automaton.classes[byte]]
+    return state
+
+
 def _longest(automaton: Automaton, data: bytes, start: int = 0) -> int:
     """The length of the longest match that begins at ``start``; 0 if none does."""
     state, length = automaton.start, 0

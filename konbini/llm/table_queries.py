@@ -45,11 +45,11 @@ def _held_out(folds: int, fold: int) -> Column:
 
 
 def run_page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes all pages to WARC archives and reads the records back."""
+    """Writes all pages to WARC archives and reads the records back. Pages without an id make up one record without one."""
     pages, archive = _table(spark, tables_dir, "pages"), fresh_folder(spark, "page-archive")
     write_archive(pages, archive, "page_id", "url", F.encode("html", "UTF-8"))
     return archived_records(spark, archive).select(
-        F.col("record_id").cast("bigint").alias("page_id"),
+        F.col("record_id").try_cast("bigint").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",

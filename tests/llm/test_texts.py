@@ -1,13 +1,16 @@
 """Benchmark overlap, classifiers and page text."""
 
+import math
 import random
+import time
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from konbini.llm.benchmark_overlap import benchmark_overlap
-from konbini.llm.page_text import page_model
+from konbini.llm.page_text import _looks, _places, page_model, parse_page
 from konbini.llm.quality_trees import grow_trees
 from konbini.llm.table_queries import run_document_quality, run_document_toxicity
 from konbini.llm.toxicity import toxicity_model
@@ -17,15 +20,14 @@ def _words(text):
     return "".join(c.lower() if "A" <= c <= "Z" else c if c.isalnum() or ord(c) > 127 else " " for c in text or "").split()
 
 
-@pytest.mark.parametrize("part_words", [200_000, 20])
-def test_benchmark_overlap_against_search(spark, part_words):
+def test_benchmark_overlap_against_search(spark):
     pick, names = random.Random(4), "red Blue gré-en x1 tea".split()
     def say(n):
         return " ".join(pick.choice(names) + pick.choice(["", ",", "\n"]) for _ in range(n))
 
     items = [(f"i{i}", say(pick.randint(1, 8))) for i in range(12)] + [("none", None), ("empty", " .")]
     texts = [(i, say(pick.randint(0, 60))) for i in range(40)] + [(90, None), (91, "")]
-    overlap = benchmark_overlap(spark.createDataFrame(items, "item string, text string"), "item", "text", 4, part_words)
+    overlap = benchmark_overlap(spark.createDataFrame(items, "item string, text string"), "item", "text", 4)
     docs = spark.createDataFrame(texts, "id int, text string").withColumn("items", F.lit(0))
     found = {r["id"]: r["o"] for r in docs.select("id", overlap(F.col("text")).alias("o")).collect()}
     for key, text in texts:
@@ -46,7 +48,7 @@ def test_benchmark_overlap_against_search(spark, part_words):
 def test_benchmark_size_is_checked(spark):
     items = spark.createDataFrame([("a", "one two three")], "item string, text string")
     with pytest.raises(ValueError, match="max_words"):
-        benchmark_overlap(items, "item", "text", max_words=3)
+        benchmark_overlap(items, "item", "text", max_words=2)
 
 
 def _accuracy(scored, labels, label):
@@ -101,3 +103,51 @@ _LINE = "Boats stayed in the harbour while the rain fell on the market."
 )
 def test_main_text(html, text):
     assert page_model().text(html) == text
+
+
+_ARTICLE = f"<h1>A title</h1><p>{_LINE}</p><p>{_LINE} {_LINE}</p>"
+_ARTICLE_TEXT = f"A title {_LINE} {_LINE} {_LINE}"
+_MENU = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul>'
+
+
+@pytest.mark.parametrize("attribute", ["class", "id"])
+@pytest.mark.parametrize(
+    "name", "page news lead prose primary column mw-parser-output longform richtext field-item node paper chapter grid-item xk29 центр".split()
+)
+def test_articles_under_unfamiliar_names_are_found(attribute, name):
+    html = f'<body><div class="menu">{_MENU}</div><div {attribute}="{name}">{_ARTICLE}</div><footer><p>About us</p></footer></body>'
+    assert page_model().text(html) == _ARTICLE_TEXT
+
+
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ('<div class="content">', "</div>"), ("", "")])
+@pytest.mark.parametrize("other", ['div class="comments"', 'section id="comments"', 'div class="sidebar"', "footer"])
+def test_boilerplate_longer_than_the_article_goes(start, end, other):
+    html = f"<body><nav>{_MENU}</nav>{start}{_ARTICLE}{end}<{other}>{f'<p>{_LINE}</p>' * 12}</{other.split()[0]}></body>"
+    assert page_model().text(html) == _ARTICLE_TEXT
+
+
+def test_stray_quotes_and_unclosed_tags():
+    text = page_model().text
+    assert text('<article class="x"">One two</article>') == "One two"
+    assert text("<p title=don't>One</p><p>it's two</p>") == "One it's two"
+    assert text('<div title="a > b">One</div>') == "One"
+    assert text("One <a two") == "One"
+    started = time.monotonic()
+    assert text("<a " * 350_000) == text("<!" * 500_000) == ""
+    assert time.monotonic() - started < 5
+
+
+def test_chances_equal_a_count_over_all_labellings():
+    model = page_model()
+    html = f'<nav>{_MENU}</nav><div class="x"><p>{_LINE}</p><aside><p>More</p></aside></div>'
+    blocks = parse_page(html).blocks
+    odds = [sum(model.looks.get(look, 0.0) for look in looks) for looks in _looks(blocks)]
+    total, on = 0.0, [0.0] * len(blocks)
+    for rest in product((0, 1), repeat=len(blocks) - 1):
+        states, weight = (1, *rest), 1.0
+        for i, (block, place) in enumerate(zip(blocks, _places(blocks))):
+            if i:
+                weight *= model.moves[place][states[block.parent]][states[i]] * math.exp(odds[i] * states[i])
+        total += weight
+        on = [chance + weight * state for chance, state in zip(on, states)]
+    assert model.chances(blocks) == pytest.approx([chance / total for chance in on])
