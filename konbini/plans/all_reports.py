@@ -19,22 +19,25 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from konbini.plans.reports import REPORTS, Report, focus_lines
 from konbini.schema import POS_SCHEMA
 from konbini.sources import fresh_folder, read_pos_lines, read_pos_text, save_table, write_report
-from konbini.sources.report_text import read_report_lines
 
 
 class ReportRunError(RuntimeError):
     """One or more reports of a run failed."""
 
 
-def _write(report: Report, source: DataFrame, root: str) -> DataFrame:
+def _write(report: Report, source: DataFrame, root: str) -> tuple[DataFrame, int]:
+    """Write a report; return its typed table and the lines written, counted on the way."""
     kept = save_table(report.compute(source), f"{root}/_tables/{report.name}")
-    write_report(kept, f"{root}/{report.name}", list(report.key_cols), list(report.value_cols))
-    return kept
+    written = Observation()
+    counted = kept.observe(written, F.count(F.lit(1)).alias("lines"))
+    write_report(counted, f"{root}/{report.name}", list(report.key_cols), list(report.value_cols))
+    return kept, written.get["lines"]
 
 
 def _message(exc: BaseException) -> str:
@@ -59,6 +62,7 @@ def write_all_reports(
     root = output_root.rstrip("/")
     focus = save_table(focus_lines(lines), f"{root}/_tables/_focus_lines")
     kept: dict[str, DataFrame] = {}
+    written: dict[str, int] = {}
     failures: dict[str, str] = {}
 
     def attempt(report: Report) -> None:
@@ -75,7 +79,7 @@ def write_all_reports(
             failures[report.name] = f"its input report {report.source} failed"
             return
         try:
-            kept[report.name] = _write(report, source, root)
+            kept[report.name], written[report.name] = _write(report, source, root)
         except Exception as exc:
             failures[report.name] = _message(exc)
 
@@ -87,8 +91,7 @@ def write_all_reports(
     if failures:
         detail = "; ".join(f"{n}: {m}" for n, m in failures.items())
         raise ReportRunError(f"{len(failures)} report(s) failed: {detail}")
-    counts = [(name, read_report_lines(spark, f"{root}/{name}").count()) for name in REPORTS]
-    return spark.createDataFrame(counts, "report string, lines bigint")
+    return spark.createDataFrame([(name, written[name]) for name in REPORTS], "report string, lines bigint")
 
 
 def run_all_reports(spark: SparkSession, input_path: str, output_root: str, input_format: str = "parquet") -> DataFrame:
