@@ -153,15 +153,10 @@ def run_items_bought_with_alcohol_from_stored_baskets(spark: SparkSession, table
 
 
 def run_report_sink_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the rice-ball units-by-item report as text (twice, to show the
-    second write replaces the first) and return the written lines."""
-    result = save_table(
-        reports.rice_ball_units_by_item(read_pos_lines(spark, tables_dir)),
-        fresh_folder(spark, "rice_ball_units_by_item_table"),
-    )
+    """Write the rice-ball units-by-item report as text and return the
+    written lines."""
     folder = fresh_folder(spark, "report_sink_text")
-    for _ in range(2):
-        write_report(result, folder, ["item_name"], ["units"])
+    write_report(reports.rice_ball_units_by_item(read_pos_lines(spark, tables_dir)), folder, ["item_name"], ["units"])
     return read_report_lines(spark, folder)
 
 
@@ -176,16 +171,12 @@ def run_report_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_report_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Items bought with alcohol written twice to one folder as
-    ``units<TAB>item_name,category_name`` text; the lines left in the folder."""
+    """Items bought with alcohol written as ``units<TAB>item_name,category_name``
+    text; the lines of the folder."""
     report = reports.REPORTS["items_bought_with_alcohol"]
-    lines = read_pos_lines(spark, tables_dir)
-    result = save_table(
-        reports.items_bought_with_alcohol(reports.alcohol_basket_lines(lines)), fresh_folder(spark, "items_bought_with_alcohol_table")
-    )
+    baskets = reports.alcohol_basket_lines(read_pos_lines(spark, tables_dir))
     folder = fresh_folder(spark, "report_sink")
-    for _ in range(2):
-        write_report(result, folder, list(report.key_cols), list(report.value_cols))
+    write_report(reports.items_bought_with_alcohol(baskets), folder, list(report.key_cols), list(report.value_cols))
     return read_report_lines(spark, folder)
 
 
