@@ -27,16 +27,23 @@ def store_conformed_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
 
     Which location and code go together is counted first, per receipt and
     location, on the two columns it takes. The counts are a row per spelling
-    and store.
+    and store. The lines then get the usual code of their location. Only
+    receipts whose head has another code are looked up, so that the whole
+    lines need not be shuffled to meet the heads of all receipts.
     """
     codes = heads.select("receipt_id", F.col("store_code").alias("_head_code"))
     spelled = lines.groupBy("receipt_id", "location").agg(F.count(F.lit(1)).alias("n"))
-    counts = spelled.join(codes, "receipt_id").groupBy("location", "_head_code").agg(F.sum("n").alias("lines"))
+    headed = save_table(spelled.join(codes, "receipt_id"), fresh_folder(lines.sparkSession, "headed_receipts"))
+    counts = headed.groupBy("location", "_head_code").agg(F.sum("n").alias("lines"))
     counts = save_table(counts, fresh_folder(lines.sparkSession, "store_spellings"))
     by_location = _most_frequent(counts, "location", "_head_code", "_usual_code")
     names = _most_frequent(counts, "_head_code", "location", "_name").withColumnRenamed("_head_code", "store_code")
+    unusual = headed.join(by_location, "location", "left").where(~F.col("_head_code").eqNullSafe(F.col("_usual_code")))
+    unusual = unusual.select(F.col("receipt_id").alias("_receipt"), F.col("location").alias("_at"), "_head_code")
+    unusual = save_table(unusual, fresh_folder(lines.sparkSession, "unusual_receipts"))
+    same_place = (F.col("receipt_id") == F.col("_receipt")) & F.col("location").eqNullSafe(F.col("_at"))
     return (
-        lines.join(codes, "receipt_id", "left")
+        lines.join(unusual, same_place, "left")
         .join(by_location, "location", "left")
         .withColumn("store_code", F.coalesce("_head_code", "_usual_code"))
         .join(names, "store_code", "left")

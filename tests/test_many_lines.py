@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from konbini.plans import segments
+from konbini.plans import registers, segments
 from konbini.schema import POS_COLUMNS
 
 
@@ -36,3 +36,19 @@ def test_clustering_reads_a_bounded_number_of_receipts_at_once(spark, monkeypatc
     lines = _lines(spark, [{"receipt_id": str(i), "category_name": "abc"[i % 3]} for i in range(300)])
     assert segments.basket_segments(lines, k=3).count() == 300
     assert fitted == [30]
+
+
+def test_lines_meet_only_heads_with_an_unusual_store(spark):
+    n = 20_000
+    heads = spark.range(n).select(
+        F.format_string("r%d", "id").alias("receipt_id"), F.when(F.col("id") == 3, "other").otherwise("usual").alias("store_code"), F.lit(1).cast("long").alias("line_count"), F.lit(1).cast("long").alias("amount")
+    )
+    lines = _lines(spark, [{"receipt_id": f"r{i}"} for i in (1, 2, 3, n + 1)])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        found = registers.store_conformed_lines(lines, heads)
+        assert sorted((r["receipt_id"], r["store_code"]) for r in found.collect()) == [("r1", "usual"), ("r2", "usual"), (f"r{n + 1}", "usual"), ("r3", "other")]
+        assert "SortMergeJoin" not in _plan(found)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
