@@ -8,6 +8,7 @@ from konbini.operators.lines import (
     excluding_keywords,
     in_category,
     keyword_match,
+    line_digest,
     location_code,
     matching_keywords,
     period_key,
@@ -25,6 +26,7 @@ __all__ = [
     "excluding_keywords",
     "in_category",
     "keyword_match",
+    "line_digest",
     "lines_of_receipts_with",
     "location_code",
     "matching_keywords",

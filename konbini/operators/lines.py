@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from konbini.functions import or_fail
-from konbini.schema import ALCOHOL_KEYWORDS, BAD_LOCATION, LOCATION_CODES
+from konbini.schema import ALCOHOL_KEYWORDS, BAD_LOCATION, LOCATION_CODES, POS_COLUMN_NAMES
 
 BAD_NUMBER_POLICIES = ("fail", "drop", "zero")
 
@@ -113,3 +113,14 @@ def clean_measures(lines: DataFrame, cols: Iterable[str], on_bad: str) -> DataFr
     if on_bad == "zero":
         return lines.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast("bigint")) for c in cols})
     return lines.withColumns({c: or_fail(c, f"unparseable number in column {c}") for c in cols})
+
+
+def line_digest(columns: Iterable[str] = POS_COLUMN_NAMES) -> Column:
+    """The SHA-256 of a line's values: equal for lines that are equal in all ``columns``, nulls included.
+
+    Grouping by it takes a fraction of the memory that the values would. Each
+    value is preceded by its length, so that no two lines read the same.
+    """
+    values = [F.col(name).cast("string") for name in columns]
+    parts = [F.coalesce(F.concat(F.length(value).cast("string"), F.lit(":"), value), F.lit("-")) for value in values]
+    return F.unhex(F.sha2(F.concat(*parts), 256))

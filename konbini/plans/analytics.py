@@ -22,6 +22,7 @@ from konbini.operators import (
     calendar_date,
     in_category,
     keyword_match,
+    line_digest,
     lines_of_receipts_with,
     location_code,
     period_key,
@@ -210,8 +211,7 @@ def basket_size_distribution(lines: DataFrame) -> DataFrame:
 def duplicate_lines_by_location(lines: DataFrame) -> DataFrame:
     """Per location: lines, distinct lines (all 20 columns equal, NULLs
     equal) and the lines that repeat another."""
-    columns = [name for name, _ in POS_COLUMNS]
-    copies = lines.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    copies = lines.groupBy("location", line_digest().alias("line")).agg(F.count(F.lit(1)).alias("copies"))
     per_location = copies.groupBy("location").agg(
         _sum("copies").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")
     )

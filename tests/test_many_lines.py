@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from konbini.plans import registers, segments
+from konbini.plans import analytics, registers, segments
 from konbini.schema import POS_COLUMNS
 
 
@@ -52,3 +52,11 @@ def test_lines_meet_only_heads_with_an_unusual_store(spark):
         assert "SortMergeJoin" not in _plan(found)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_repeated_lines_are_found_by_a_short_key(spark):
+    rows = [{"maker": "ab", "item_name": "c"}, {"maker": "b", "item_name": "ca"}, {"buyer_sex": None}, {"buyer_sex": ""}, {"buyer_sex": None}]
+    rows += [{"buyer_sex": None, "buyer_age": "y"}, {"buyer_sex": "y", "buyer_age": None}]
+    found = analytics.duplicate_lines_by_location(_lines(spark, rows))
+    assert [tuple(r) for r in found.collect()] == [("x", 7, 6, 1)]
+    assert "item_name" not in _shuffle_keys(found)
