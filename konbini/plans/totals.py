@@ -20,8 +20,10 @@ SKETCH_SIZE = 14
 def sales_cube(lines: DataFrame) -> DataFrame:
     """Lines, receipts, units, revenue and amount by store location, month and category, with every subtotal.
 
-    A NULL key stands for all its values. The lines are summed up per receipt
-    first, so that the eight levels multiply those sums and not the lines.
+    A NULL key stands for all its values. A receipt counts once in every group
+    it lies in. So among its rows in each group of each level, one is marked;
+    the marks are then summed up like any other measure, and only the sums by all
+    three keys, a small table, are taken to the eight levels.
     """
     month = period_key("month").alias("year_month")
     per_receipt = lines.groupBy("location", month, "category_name", "receipt_id").agg(
@@ -30,14 +32,20 @@ def sales_cube(lines: DataFrame) -> DataFrame:
         F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"),
         F.sum("line_total").alias("amount"),
     )
-    # Grouping by receipt as well, then counting rows, combines before each shuffle what count_distinct would carry along.
     sums = [F.sum(name).alias(name) for name in ("lines", "units", "revenue", "amount")]
-    level = F.grouping_id().alias("level")
-    sets = [[key for i, key in enumerate(CUBE_KEYS) if not skipped >> i & 1] + ["receipt_id"] for skipped in range(8)]
-    leveled = per_receipt.groupingSets([[F.col(key) for key in keys] for keys in sets], *CUBE_KEYS, "receipt_id").agg(level, *sums)
-    return leveled.groupBy("level", *CUBE_KEYS).agg(F.count(F.lit(1)).alias("receipts"), *sums).select(
-        *CUBE_KEYS, "lines", "receipts", "units", "revenue", "amount"
-    )
+    # Every level's keys start one of three orders, so each receipt's rows are sorted three times and shuffled once.
+    marks, marked = {0: F.lit(1)}, per_receipt
+    for turn in range(3):
+        order = CUBE_KEYS[turn:] + CUBE_KEYS[:turn]
+        for size in range(1 if turn else 0, 3):
+            level = sum(4 >> CUBE_KEYS.index(key) for key in order[size:])
+            place = F.row_number().over(Window.partitionBy("receipt_id", *order[:size]).orderBy(*order[size:]))
+            marked = marked.withColumn(f"mark_{level}", (place == 1).cast("int"))
+            marks[level] = F.col(f"mark_{level}")
+    finest = marked.groupBy(*CUBE_KEYS).agg(*sums, *[F.sum(marks[level]).alias(f"receipts_{level}") for level in range(8)])
+    receipts = F.array(*[F.sum(f"receipts_{level}") for level in range(8)])
+    leveled = finest.cube(*CUBE_KEYS).agg(F.grouping_id().alias("level"), receipts.alias("receipts"), *sums)
+    return leveled.select(*CUBE_KEYS, "lines", F.get("receipts", F.col("level").cast("int")).alias("receipts"), "units", "revenue", "amount")
 
 
 def daily_receipt_sketches(lines: DataFrame) -> DataFrame:

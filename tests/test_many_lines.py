@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from konbini.plans import analytics, registers, segments
+from konbini.plans import analytics, registers, segments, totals
 from konbini.schema import POS_COLUMNS
 
 
@@ -60,3 +60,17 @@ def test_repeated_lines_are_found_by_a_short_key(spark):
     found = analytics.duplicate_lines_by_location(_lines(spark, rows))
     assert [tuple(r) for r in found.collect()] == [("x", 7, 6, 1)]
     assert "item_name" not in _shuffle_keys(found)
+
+
+def test_the_cube_multiplies_sums_and_not_receipts(spark):
+    values = [(r, p, m, c) for r in "abcd" for p in "xyz" for m in "12" for c in "uvw" if hash((ord(r), ord(p), ord(m), ord(c))) % 3]
+    lines = _lines(spark, [{"receipt_id": r, "location": p, "sale_month": m, "category_name": c} for r, p, m, c in values])
+    cube = totals.sales_cube(lines)
+    want = {}
+    for r, p, m, c in values:
+        for level in range(8):
+            key = tuple(v if level >> i & 1 else None for i, v in enumerate((p, f"x{m}", c)))
+            want.setdefault(key, set()).add(r)
+    found = cube.collect()
+    assert {tuple(r[:3]): r["receipts"] for r in found} == {key: len(ids) for key, ids in want.items()} and len(found) == len(want)
+    assert not any("receipt_id" in line for line in _plan(cube).splitlines() if "Expand" in line)
