@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from konbini.operators import line_digest
 from konbini.schema import POS_COLUMN_NAMES
 from konbini.sources import fresh_folder, read_pos_lines, read_receipt_heads, save_table
 
@@ -59,11 +60,13 @@ def receipt_reconciliation(lines: DataFrame, heads: DataFrame) -> DataFrame:
     the usual reason for a wrong count. Equal lines are counted first, so a
     receipt with very many lines never reaches one task as such.
     """
-    copies = lines.groupBy(*POS_COLUMN_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+    copies = lines.groupBy("receipt_id", line_digest().alias("line")).agg(
+        F.count(F.lit(1)).alias("copies"), F.sum("line_total").alias("amount")
+    )
     found = copies.groupBy("receipt_id").agg(
         F.sum("copies").alias("lines"),
         (F.sum("copies") - F.count(F.lit(1))).alias("repeated_lines"),
-        F.sum(F.col("copies") * F.col("line_total")).alias("amount"),
+        F.sum("amount").alias("amount"),
     )
     noted = heads.select(
         "receipt_id", F.col("line_count").alias("head_lines"), F.col("amount").alias("head_amount"), F.lit(True).alias("_head")

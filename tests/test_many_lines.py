@@ -74,3 +74,11 @@ def test_the_cube_multiplies_sums_and_not_receipts(spark):
     found = cube.collect()
     assert {tuple(r[:3]): r["receipts"] for r in found} == {key: len(ids) for key, ids in want.items()} and len(found) == len(want)
     assert not any("receipt_id" in line for line in _plan(cube).splitlines() if "Expand" in line)
+
+
+def test_receipts_are_reconciled_by_a_short_key(spark):
+    rows = [{"receipt_id": "a", "line_total": 5}] * 2 + [{"receipt_id": "a", "line_total": 7}, {"receipt_id": "b"}]
+    heads = spark.createDataFrame([("a", "s", 2, 12), ("b", "s", 1, 1)], "receipt_id string, store_code string, line_count long, amount long")
+    found = registers.receipt_reconciliation(_lines(spark, rows), heads)
+    assert [tuple(r) for r in found.collect()] == [("a", "line_count", 3, 1, 2, 17, 12)]
+    assert "item_name" not in _shuffle_keys(found)
