@@ -266,20 +266,17 @@ CONSISTENCY_COLUMNS = (
 def receipt_consistency_check(lines: DataFrame, columns=CONSISTENCY_COLUMNS) -> DataFrame:
     """Receipts whose lines disagree on attributes one receipt should share.
 
-    A column is mixed when its values differ (min != max) or when NULL sits
-    beside a value; both are algebraic aggregates, so no per-receipt list of
-    values is ever built.
+    A column is mixed when the 64-bit hashes of its values differ (min != max);
+    NULL has a hash of its own. Numbers of fixed size can be summed up in place,
+    while a smallest and greatest text would need all lines sorted first.
     """
     aggs = [F.count(F.lit(1)).alias("lines")]
     for c in columns:
-        aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max"), F.count(c).alias(f"{c}__n")]
+        aggs += [F.min(F.xxhash64(c)).alias(f"{c}__min"), F.max(F.xxhash64(c)).alias(f"{c}__max")]
     grouped = lines.groupBy("receipt_id").agg(*aggs)
     flags = []
     for c in columns:
-        mixed = (F.col(f"{c}__min") != F.col(f"{c}__max")) | (
-            (F.col(f"{c}__n") > 0) & (F.col(f"{c}__n") < F.col("lines"))
-        )
-        flags.append(F.when(mixed, F.lit(c)))
+        flags.append(F.when(F.col(f"{c}__min") != F.col(f"{c}__max"), F.lit(c)))
     named = grouped.select("receipt_id", "lines", F.filter(F.array(*flags), lambda x: x.isNotNull()).alias("mixed"))
     return named.filter(F.size("mixed") > 0)
 

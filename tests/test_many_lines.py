@@ -82,3 +82,10 @@ def test_receipts_are_reconciled_by_a_short_key(spark):
     found = registers.receipt_reconciliation(_lines(spark, rows), heads)
     assert [tuple(r) for r in found.collect()] == [("a", "line_count", 3, 1, 2, 17, 12)]
     assert "item_name" not in _shuffle_keys(found)
+
+
+def test_receipts_are_checked_without_sorting_lines(spark):
+    rows = [{"receipt_id": "a", "buyer_sex": None}, {"receipt_id": "a", "sale_hour": "9"}, {"receipt_id": "b", "buyer_age": None}, {"receipt_id": "b", "buyer_age": None}]
+    found = analytics.receipt_consistency_check(_lines(spark, rows))
+    assert [tuple(r) for r in found.collect()] == [("a", 2, ["sale_hour", "buyer_sex"])]
+    assert "Sort" not in _plan(found)
