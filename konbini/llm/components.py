@@ -23,7 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     none is left. In that order ids that rise along a chain are no different from
     others, so each pass leaves about half of a chain at most, and the passes grow
     with the logarithm of the longest one. A node with very many links is only ever
-    aggregated or joined, never gathered.
+    aggregated or joined, never gathered. All joins shuffle both sides: tables that
+    Spark would broadcast, as their files are small, add up in the driver's memory
+    over the passes.
     """
     links = settled(links.where("a IS NOT NULL AND b IS NOT NULL").select("a", "b").distinct())
     labels = settled(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("hook", F.col("node")))
@@ -35,13 +37,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         a_hooks = hooks.select(F.col("node").alias("a"), F.col("hook").alias("a_hook"))
         b_hooks = hooks.select(F.col("node").alias("b"), F.col("hook").alias("b_hook"))
         links = settled(
-            links.join(a_hooks, "a")
-            .join(b_hooks, "b")
+            links.join(a_hooks.hint("merge"), "a")
+            .join(b_hooks.hint("merge"), "b")
             .where("a_hook <> b_hook")
             .select(F.least("a_hook", "b_hook").alias("a"), F.greatest("a_hook", "b_hook").alias("b"))
             .distinct()
         )
         moved = hooks.select(F.col("node").alias("hook"), F.col("hook").alias("next"))
-        labels = settled(labels.join(moved, "hook", "left").select("node", F.coalesce("next", "hook").alias("hook")))
+        labels = settled(labels.join(moved.hint("merge"), "hook", "left").select("node", F.coalesce("next", "hook").alias("hook")))
     smallest = labels.groupBy("hook").agg(F.min("node").alias("component"))
-    return settled(labels.join(smallest, "hook").select("node", "component"))
+    return settled(labels.join(smallest.hint("merge"), "hook").select("node", "component"))

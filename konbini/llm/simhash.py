@@ -10,6 +10,9 @@ Both steps join on meeting points: two points at distance two or less have a
 point in common that is at most one step from either. A fingerprint
 therefore names its neighbours instead of being paired with every other
 member of a dense group, and the work stays linear in such groups.
+
+The tables joined here grow with the documents, so none is broadcast: the
+driver would have to hold them.
 """
 
 from __future__ import annotations
@@ -81,14 +84,14 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     counts = _segment_counts(F.col("fp"))
     steps = [counts] + [counts + F.lit(sign * (1 << 3 * i)) for i in range(_SEGMENTS) for sign in (1, -1)]
     grid = prints.select("fp", F.explode(F.array(*steps)).alias("point"))
-    # Few points are shared. Written first, they show their size, and the grid need not be shuffled again to meet them.
+    # Few points are shared, so each task can keep its part of them in a hash table and need not sort the grid.
     shared = settled(grid.groupBy("point").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high").select("point"))
-    close = settled(grid.join(shared, "point", "left_semi").select("fp").distinct())
+    close = settled(grid.join(shared.hint("shuffle_hash"), "point", "left_semi").select("fp").distinct())
 
     flips = [F.col("fp")] + [F.col("fp").bitwiseXOR(F.shiftleft(F.lit(1).cast("bigint"), i)) for i in range(64)]
     near = close.select("fp", F.explode(F.array(*flips)).alias("point"))
     met = near.groupBy("point").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low <> high")
-    return near.join(met, "point").where("fp <> low").select(F.col("low").alias("a"), F.col("fp").alias("b")).distinct()
+    return near.join(met.hint("merge"), "point").where("fp <> low").select(F.col("low").alias("a"), F.col("fp").alias("b")).distinct()
 
 
 def simhash_groups(docs: DataFrame, id_column: str, text_column: str, shingle_words: int = 3) -> DataFrame:
@@ -103,7 +106,7 @@ def simhash_groups(docs: DataFrame, id_column: str, text_column: str, shingle_wo
     rows = settled(docs.select(F.col(id_column).alias("id"), fingerprint(F.col(text_column), shingle_words).alias("fp")))
     prints = settled(rows.groupBy("fp").agg(F.min("id").alias("first_id")))
     found = connected_components(fingerprint_links(prints)).withColumnRenamed("node", "fp")
-    grouped = settled(prints.join(found, "fp", "left").withColumn("component", F.coalesce("component", "fp")))
+    grouped = settled(prints.join(found.hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp")))
     smallest = settled(grouped.groupBy("component").agg(F.min("first_id").alias("smallest")))
-    names = settled(grouped.join(smallest, "component").select("fp", F.col("smallest").alias("component")))
-    return rows.join(names, "fp").select("id", "fp", "component")
+    names = settled(grouped.join(smallest.hint("merge"), "component").select("fp", F.col("smallest").alias("component")))
+    return rows.join(names.hint("merge"), "fp").select("id", "fp", "component")

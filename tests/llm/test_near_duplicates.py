@@ -5,7 +5,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from konbini.llm import components
+from konbini.llm import components, simhash
 from konbini.llm.components import connected_components
 from konbini.llm.lineage import settled
 from konbini.llm.simhash import fingerprint_links, simhash_groups, text_fingerprint
@@ -77,6 +77,21 @@ def test_simhash_groups_of_odd_rows(spark):
     assert simhash_groups(docs.limit(0), "doc_id", "text").collect() == []
 
 
+def test_grouping_broadcasts_no_table(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return settled(df)
+
+    monkeypatch.setattr(components, "settled", noted)
+    monkeypatch.setattr(simhash, "settled", noted)
+    docs = spark.range(40).select("id", F.concat(F.lit("one two three four five six "), F.col("id") % 9).alias("text"))
+    noted(simhash_groups(docs, "id", "text"))
+    noted(connected_components(docs.select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))))
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def _brute(rows, cosine):
     usable = [i for i, (_, v) in enumerate(rows) if v and any(v) and all(x is not None and np.isfinite(x) for x in v)]
     unit = np.array([rows[i][1] for i in usable], float)
