@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from itertools import combinations
 
 import pytest
@@ -73,3 +74,34 @@ def test_frequent_itemsets_and_rules_brute_force(spark, data_dir, folder):
     assert set(got_rules) == set(want_rules)
     for key, values in want_rules.items():
         assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(got_rules[key], values))
+
+
+@pytest.fixture
+def many_receipts(spark):
+    """Lines of 1,500 invented receipts, and their product sets. Eight products sell together often."""
+    rng = random.Random(5)
+    sets = [frozenset(rng.sample("abcdefgh弁茶", rng.randint(1, 9))) for _ in range(1500)]
+    rows = [(str(number), item) for number, items in enumerate(sets) for item in [*items, min(items)]]
+    return spark.createDataFrame(rows, "receipt_id string, item_name string").repartition(3), sets
+
+
+def test_large_itemsets_are_counted_in_parts(many_receipts, monkeypatch):
+    """Sets of many sizes, counted over slices that don't end at a full word of bits."""
+    monkeypatch.setattr(market_basket, "MARKS", 1000)
+    lines, sets = many_receipts
+    want = {tuple(_utf8_sorted(k)): v for k, v in _apriori(sets, 0.1 * len(sets)).items()}
+    rows = market_basket.frequent_itemsets(lines, 0.1).collect()
+    assert {tuple(r.items): r.receipts for r in rows} == want and len(rows) == len(want)
+    assert max(map(len, want)) >= 4
+
+
+def test_itemset_counts_alone_are_shuffled(spark, many_receipts):
+    """Ten times the receipts don't shuffle more rows once the baskets are built."""
+    lines, sets = many_receipts
+    kept = market_basket.baskets(lines)
+    pairs = {(0,): [1, 2], (1,): [2]}
+    counts = market_basket.candidate_counts(kept.coalesce(1), ["a", "b", "c"], pairs)
+    more = market_basket.candidate_counts(kept.crossJoin(spark.range(10)).coalesce(1), ["a", "b", "c"], pairs)
+    want = [sum(1 for s in sets if set(pair) <= s) for pair in ("ab", "ac", "bc")]
+    assert sorted(map(tuple, counts.collect())) == list(enumerate(want))
+    assert sorted(map(tuple, more.collect())) == [(i, 10 * n) for i, n in enumerate(want)]
