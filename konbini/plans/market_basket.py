@@ -7,7 +7,7 @@ many lines it has, and a repeated or hot receipt cannot blow up a group.
 
 Frequent itemsets are counted by size: only sets whose every smaller subset is
 frequent are counted, each task counts them over its own receipts, and the
-counts are added up. Rules use Spark ML's FP-growth.
+counts are added up. Rules follow from the counts of the itemsets.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import TYPE_CHECKING
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -142,26 +141,26 @@ def frequent_itemsets(lines: DataFrame, min_support: float = 0.005) -> DataFrame
     return count_itemsets(baskets(lines), min_support)[0]
 
 
-def fit_fp_growth(baskets_df: DataFrame, min_support: float, min_confidence: float = 0.0):
-    """FP-growth over the baskets. The baskets are written once to the
-    shared work folder, because the algorithm scans them several times."""
-    spark = baskets_df.sparkSession
-    kept = save_table(baskets_df.select("items"), fresh_folder(spark, "baskets"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(kept)
-    return model
-
-
 def association_rules(lines: DataFrame, min_support: float = 0.005, min_confidence: float = 0.1) -> DataFrame:
     """Rules 'antecedent set => consequent product' from frequent itemsets,
     with support, confidence and lift, keeping confidence >= ``min_confidence``."""
-    model = fit_fp_growth(baskets(lines), min_support, min_confidence)
-    rules = model.associationRules
-    return rules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        "support",
-        "confidence",
-        "lift",
+    sets, total = count_itemsets(baskets(lines), min_support)
+    split = sets.filter(F.size("items") > 1).select("items", "receipts", F.explode("items").alias("consequent"))
+    rules = split.select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "receipts")
+    before = sets.select(F.col("items").alias("antecedent"), F.col("receipts").alias("_before"))
+    alone = sets.filter(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("receipts").alias("_alone"))
+    confidence = F.col("receipts") / F.col("_before")
+    return (
+        rules.join(before, "antecedent")
+        .join(alone, "consequent")
+        .select(
+            "antecedent",
+            "consequent",
+            (F.col("receipts") / F.lit(total)).alias("support"),
+            confidence.alias("confidence"),
+            (confidence / (F.col("_alone") / F.lit(total))).alias("lift"),
+        )
+        .filter(F.col("confidence") >= min_confidence)
     )
 
 
