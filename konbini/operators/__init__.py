@@ -1,6 +1,6 @@
 """DataFrame operators: filters, derived columns, grouped sums, baskets."""
 
-from konbini.operators.aggregate import average_payment, receipts, sum_by
+from konbini.operators.aggregate import average_payment, receipts, sum_by, wide_revenue
 from konbini.operators.baskets import basket_lines, co_purchased, lines_of_receipts_with
 from konbini.operators.lines import (
     calendar_date,
@@ -33,6 +33,7 @@ __all__ = [
     "period_key",
     "receipts",
     "sum_by",
+    "wide_revenue",
     "with_location_code",
     "with_period",
     "with_revenue",

@@ -23,6 +23,17 @@ def sum_by(df: DataFrame, keys: Sequence[str | Column], measure: str | Column, a
     return df.groupBy(*keys).agg(F.sum(m.cast("bigint")).alias(alias))
 
 
+def wide_revenue() -> Column:
+    """The exact sum of quantity x unit price as a 38-digit decimal, for lines parsed from text.
+
+    A comma inside a product name puts the barcode into the unit price, and
+    such a price times a mistyped number exceeds 64 bits. ``try_cast`` the
+    final total to ``bigint``: it is NULL only where it does not fit.
+    """
+    quantity, unit_price = (F.col(name).cast("decimal(19,0)") for name in ("quantity", "unit_price"))
+    return F.sum(quantity * unit_price)
+
+
 def receipts(
     lines: DataFrame,
     receipt_key: str = "receipt_id",

@@ -33,6 +33,7 @@ from konbini.operators import (
     period_key,
     receipts,
     sum_by,
+    wide_revenue,
 )
 from konbini.schema import ALCOHOL_KEYWORDS, CONDOM, NEW_ITEM, RICE_BALL, RICE_BALL_LABEL
 from konbini.sources import fresh_folder, read_pos_lines, save_table, write_report
@@ -51,9 +52,10 @@ def rice_ball_units_by_item(lines: DataFrame, category: str = RICE_BALL) -> Data
 
 
 def rice_ball_revenue_by_date(lines: DataFrame, category: str = RICE_BALL) -> DataFrame:
-    """Revenue (quantity x unit price) per unpadded sale date in one category."""
+    """Revenue (quantity x unit price) per unpadded sale date in one category,
+    NULL where it exceeds 64 bits."""
     picked = clean_measures(in_category(lines, category), ["quantity", "unit_price"], "drop")
-    return sum_by(picked, [period_key("date").alias("sale_date")], F.col("quantity") * F.col("unit_price"), "revenue")
+    return picked.groupBy(period_key("date").alias("sale_date")).agg(wide_revenue().try_cast("bigint").alias("revenue"))
 
 
 def new_item_units_by_item(lines: DataFrame, category: str = NEW_ITEM) -> DataFrame:

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from konbini.operators import period_key, receipts
+from konbini.operators import period_key, receipts, wide_revenue
 from konbini.plans import reports
+from konbini.schema import POS_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,12 @@ class LiveReport:
 
 
 def current_report(spark: SparkSession, table_path: str, report: LiveReport) -> DataFrame:
-    """The report over all batches loaded so far."""
-    return report.combine(spark.read.parquet(table_path))
+    """The report over all batches loaded so far.
+
+    Reading with the present schema widens sums that were stored in 64 bits.
+    """
+    schema = report.partial(spark.createDataFrame([], POS_SCHEMA)).schema
+    return report.combine(spark.read.schema(schema).parquet(table_path))
 
 
 def _total(name: str):
@@ -37,9 +42,10 @@ def _total(name: str):
 
 
 def category_daily_units(lines: DataFrame) -> DataFrame:
-    """Units and revenue per category and unpadded sale date."""
+    """Units and revenue per category and unpadded sale date. The revenue stays
+    wide until all batches are combined; a total beyond 64 bits is then NULL."""
     return lines.groupBy("category_name", period_key("date").alias("sale_date")).agg(
-        F.sum("quantity").alias("units"), F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue")
+        F.sum("quantity").alias("units"), wide_revenue().alias("revenue")
     )
 
 
@@ -65,7 +71,9 @@ STREAM_REPORTS = {
     ),
     "category_daily_units": LiveReport(
         category_daily_units,
-        lambda sums: sums.groupBy("category_name", "sale_date").agg(_total("units"), _total("revenue")),
+        lambda sums: sums.groupBy("category_name", "sale_date").agg(
+            _total("units"), F.sum("revenue").try_cast("bigint").alias("revenue")
+        ),
     ),
     "receipt_totals": LiveReport(
         lambda lines: receipts(lines, "receipt_id", ["buyer_sex"], "line_total"),

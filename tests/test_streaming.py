@@ -84,6 +84,33 @@ def test_stream_reports_match_batch_reports(spark, scratch):
     assert totals.filter(F.col("receipt_id") == "R1").first().receipt_total == 3 * 200
 
 
+def test_revenue_beyond_64_bits_stops_no_report(spark, scratch):
+    # Made-up lines: the comma in the name puts the barcode into the price and a mistyped price into the quantity.
+    # The first category has only such lines; in the second, a return in a later batch cancels one.
+    def line(category, quantity="99999999999"):
+        return f"駅前1,R1,2014,01,03,5,0,21,10,30,1,3,むすび,お徳用,2085347089749,{quantity},1,400,丙社,{category}"
+
+    waves = [[line("110"), line("150"), line("150", "2")], [line("150", "-99999999999")]]
+    report = STREAM_REPORTS["category_daily_units"]
+    for number, texts in enumerate(waves):
+        rows = [(f"drops/2014-01-03/st{number}.csv", i, T0, text) for i, text in enumerate(texts)]
+        batch = spark.createDataFrame(rows, DROPS_SCHEMA)
+        load_batch(batch, number, f"{scratch}/curated", f"{scratch}/quarantine", {f"{scratch}/report": report})
+    totals = current_report(spark, f"{scratch}/report", report)
+    assert dict(totals.dtypes)["revenue"] == "bigint"
+    assert {tuple(r) for r in totals.collect()} == {("110", "20140103", 99999999999, None), ("150", "20140103", 2, 2 * 2085347089749)}
+    lines = read_curated(spark, f"{scratch}/curated")
+    assert {tuple(r) for r in reports.rice_ball_revenue_by_date(lines, "110").collect()} == {("20140103", None)}
+
+
+def test_revenue_stored_in_64_bits_is_still_read(spark, scratch):
+    sums = spark.createDataFrame([("150", "20140103", 2, 400)], "category_name string, sale_date string, units bigint, revenue bigint")
+    sums.write.parquet(f"{scratch}/report/batch_id=0")
+    sums.withColumn("revenue", F.col("revenue").cast("decimal(38,0)")).write.parquet(f"{scratch}/report/batch_id=1")
+    totals = current_report(spark, f"{scratch}/report", STREAM_REPORTS["category_daily_units"])
+    assert {tuple(r) for r in totals.collect()} == {("150", "20140103", 4, 800)}
+
+
 def test_stop_before_a_commit_doubles_nothing_in_the_reports(spark, scratch):
     live = {f"{scratch}/reports/{name}": report for name, report in STREAM_REPORTS.items()}
     places = (f"{scratch}/curated", f"{scratch}/quarantine")
